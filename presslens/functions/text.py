@@ -45,15 +45,17 @@ def collapse_spaces(c: Column) -> Column:
 
 
 def words(clean: str | Column) -> Column:
-    """Space-separated pieces of a cleaned text; empty text gives an empty array."""
-    x = _col(clean)
-    return F.when(x == "", F.array().cast("array<string>")).otherwise(F.split(x, " "))
+    """Space-separated pieces of a cleaned text; empty text gives an empty array.
+
+    A cleaned text has no leading, trailing or repeated spaces, so the only
+    empty piece is the one ``split`` returns for the empty text.
+    """
+    return F.array_remove(F.split(_col(clean), " "), "")
 
 
 def word_count(clean: str | Column) -> Column:
     """Number of space-separated tokens of a cleaned text (0 for '')."""
-    x = _col(clean)
-    return F.when(x == "", F.lit(0)).otherwise(F.size(F.split(x, " ")))
+    return F.size(words(clean))
 
 
 def analyser_tokens(clean: str | Column) -> Column:
@@ -71,15 +73,14 @@ def without_words(tokens: str | Column, stop: Iterable[str]) -> Column:
 
 
 def bigrams(tokens: str | Column) -> Column:
-    """Adjacent pairs joined by one space; empty for fewer than two tokens."""
+    """Adjacent pairs joined by one space; empty for fewer than two tokens.
+
+    Pass a column reference: the array is zipped with itself shifted by one, so
+    each input array is read a fixed number of times, never once per element.
+    """
     t = _col(tokens)
-    n = F.size(t)
-    return F.when(n < 2, F.array().cast("array<string>")).otherwise(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.concat_ws(" ", F.element_at(t, i), F.element_at(t, i + 1)),
-        )
-    )
+    m = F.greatest(F.size(t) - 1, F.lit(0))
+    return F.zip_with(F.slice(t, 1, m), F.slice(t, 2, m), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def ngrams(tokens: str | Column, ngram: str) -> Column:
