@@ -155,3 +155,9 @@ def top_per_document(values: DataFrame, value: str, n: int = 10) -> DataFrame:
     """(idx, rank, term, value) of the n highest values per document, ties by term."""
     rank = F.row_number().over(Window.partitionBy("idx").orderBy(F.desc(value), F.asc("term")))
     return values.withColumn("rank", rank).where(F.col("rank") <= n).select("idx", "rank", "term", value)
+
+
+def features_terms_column(docs: DataFrame, stop: list[str], ngram: str, text_col: str = "clean_text") -> DataFrame:
+    """docs + ``terms``: the vectoriser terms of each document as an array."""
+    toks = docs.withColumn("_tok", without_words(analyser_tokens(F.col(text_col)), stop))
+    return toks.withColumn("terms", ngrams(F.col("_tok"), ngram)).drop("_tok")
