@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from presslens import schema
 from presslens.operators import evaluate, linear, mentions, split, tuning
-from presslens.operators.features import features_terms_column
+from presslens.operators.features import features_terms_column, term_counts
 from presslens.operators.pca import principal_components, project
 from presslens.plans import classification as cl
 from presslens.plans import mentions as mention_plans
 from presslens.plans.words import stopword_list
-from presslens.session import new_output_dir
+from presslens.session import checkpoint, new_output_dir
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +36,24 @@ def _train_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(
-    spark: SparkSession, data_dir: str, k: int, ngrams: list[str], alphas: list[float], write_to: str | None = None
+    spark: SparkSession, data_dir: str, k: int, ngrams: list[str], alphas: list[float], write_to: str | None = None,
+    docs: DataFrame | None = None, doc_counts: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """(ngram, alpha, fold, accuracy) of naive Bayes with k stratified folds of the training part."""
-    docs = _train_docs(spark, data_dir)
+    """(ngram, alpha, fold, accuracy) of naive Bayes with k stratified folds of the training part.
+
+    ``docs`` and ``doc_counts`` (term counts per n-gram range) may be passed
+    in so that runs with different fold counts tokenise the documents once.
+    """
+    docs = docs if docs is not None else _train_docs(spark, data_dir)
     folds = split.stratified_folds(docs.select("idx", "publication"), k, schema.SEED)
     if write_to:
         folds.write.parquet(f"{write_to}/folds")
         folds = spark.read.parquet(f"{write_to}/folds")
     stop = _stop(spark, data_dir)
+    doc_counts = doc_counts or {}
     parts = [
-        tuning.cv_accuracy(docs, folds, stop, ng, alphas, k).withColumn("ngram", F.lit(ng)) for ng in ngrams
+        tuning.cv_accuracy(docs, folds, stop, ng, alphas, k, doc_counts=doc_counts.get(ng)).withColumn("ngram", F.lit(ng))
+        for ng in ngrams
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -89,10 +96,12 @@ def nb_best_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3, 5, 10)) -> DataFrame:
     """Cross-validated accuracy of the tuned naive Bayes for several fold counts."""
+    docs = checkpoint(_train_docs(spark, data_dir))
+    counts = {TUNED_NGRAM: checkpoint(term_counts(docs, _stop(spark, data_dir), TUNED_NGRAM))}
     rows = []
     for k in ks:
         t0 = time.time()
-        scores = cross_validate(spark, data_dir, k, [TUNED_NGRAM], [TUNED_ALPHA])
+        scores = cross_validate(spark, data_dir, k, [TUNED_NGRAM], [TUNED_ALPHA], docs=docs, doc_counts=counts)
         agg = scores.agg(F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy")).first()
         log.info("cv with %d folds took %.1f s", k, time.time() - t0)
         rows.append((k, k, float(agg["mean_accuracy"]), float(agg["std_accuracy"])))
