@@ -14,7 +14,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from heapq import heapify, heappop, heappush
+from array import array
+from heapq import heappop, heappush
 from zlib import crc32
 
 import numpy as np
@@ -28,11 +29,10 @@ from presslens.llm.common import read_table
 DROPOUT = 0.1
 SEED = 17
 N_VARIANTS = 4
-# Segmentations a worker remembers before it starts afresh, which bounds its memory.
-CACHE_WORDS = 1_000_000
+# Units a worker remembers per variant before it starts afresh, which bounds its memory.
+CACHE_WORDS = 300_000
 # No piece crosses these units: spaces start a word, and a line feed has no merges.
 UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-MASK = 0xFFFFFFFF
 
 
 class PieceCoder:
@@ -42,11 +42,11 @@ class PieceCoder:
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
-        ids = range(sp.get_piece_size())
         self.byte_ids = [0] * 256
         self.piece_bytes: list[bytes] = []
-        self.merged: dict[str, tuple[float, int]] = {}
-        for i in ids:
+        self.ids: dict[str, int] = {}
+        scores: dict[str, float] = {}
+        for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
                 value = int(piece[3:5], 16)
@@ -56,68 +56,75 @@ class PieceCoder:
                 self.piece_bytes.append(b"")
             else:
                 text = piece.replace("▁", " ")
-                self.merged[text] = (-sp.get_score(i), i)
+                self.ids[text], scores[text] = i, sp.get_score(i)
                 self.piece_bytes.append(text.encode())
-        self.limit, self.seed = int(dropout * 2**32), seed
+        # Pieces of several characters by score; equal scores share a rank, so the leftmost merges first.
+        places = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.ranks = {text: places[score] for text, score in scores.items() if len(text) > 1}
+        # Marks that no piece has after a letter: words are segmented apart from them.
+        joined = {b for text in self.ids for a, b in zip(text, text[1:]) if a.isalpha()}
+        self.marks = "".join(c for c in ".,;:!?$%&*#" if c not in joined)
+        self.limit, self.seed = int(dropout * 2**16), seed
         self.cache_words = cache_words
-        self.cache: dict[tuple[int, str], bytes] = {}
+        self.caches: dict[int, dict[str, bytes]] = {}
 
     def segment(self, unit: str, key: int) -> list[int]:
-        """Piece ids of one unit; ``key`` decides which merges are skipped."""
-        merged, limit = self.merged, self.limit
-        symbols: list[str | None] = list(unit)
-        n = len(symbols)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        def candidate(left: int, right: int):
-            whole = symbols[left] + symbols[right]
-            found = merged.get(whole)
-            if found is None:
-                return None
-            if limit:
-                h = ((key ^ (found[1] * 0x9E3779B1)) + left * 0x85EBCA6B) & MASK
-                h = ((h ^ (h >> 15)) * 0x2C1B3C6D) & MASK
-                h = ((h ^ (h >> 12)) * 0x297A2D39) & MASK
-                if (h ^ (h >> 15)) < limit:
-                    return None
-            return found[0], left, right, whole
-
-        agenda = [c for i in range(n - 1) if (c := candidate(i, i + 1))]
-        heapify(agenda)
+        """Piece ids of one unit; ``key`` decides which merges are skipped.
+
+        A symbol is known by its first character; ``end`` gives the character
+        after it, and ``before`` the symbol on its left.
+        """
+        rank_of, limit, n = self.ranks.get, self.limit, len(unit)
+        end, before = list(range(1, n + 1)), list(range(-1, n))
+        agenda: list[tuple[int, int, int]] = []
+
+        def offer(left: int, stop: int) -> None:
+            rank = rank_of(unit[left:stop])
+            if rank is not None and ((key + rank * 0x9E3779B1 + left * 0x85EBCA6B) * 0x2C1B3C6D >> 16) & 0xFFFF >= limit:
+                heappush(agenda, (rank, left, stop))
+
+        for i in range(n - 1):
+            offer(i, i + 2)
         while agenda:
-            _, left, right, whole = heappop(agenda)
-            if symbols[left] is None or symbols[right] is None or after[left] != right or symbols[left] + symbols[right] != whole:
+            _, left, stop = heappop(agenda)
+            right = end[left]
+            if not right or right >= n or end[right] != stop:
                 continue
-            symbols[left], symbols[right] = whole, None
-            after[left] = after[right]
-            if after[left] < n:
-                before[after[left]] = left
-                if c := candidate(left, after[left]):
-                    heappush(agenda, c)
-            if before[left] >= 0 and (c := candidate(before[left], left)):
-                heappush(agenda, c)
+            end[left], end[right] = stop, 0
+            if stop < n:
+                before[stop] = left
+                offer(left, end[stop])
+            if before[left] >= 0:
+                offer(before[left], stop)
         out: list[int] = []
-        for s in symbols:
-            if s is not None:
-                found = merged.get(s)
-                out += [found[1]] if found else [self.byte_ids[b] for b in s.encode()]
+        at = 0
+        while at < n:
+            piece = unit[at : end[at]]
+            found = self.ids.get(piece)
+            out += [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
+            at = end[at]
         return out
 
+    def unit_ids(self, unit: str, variant: int, cache: dict[str, bytes]) -> bytes:
+        """Piece ids of a unit that is not in the cache, as 32-bit integers."""
+        word = unit.rstrip(self.marks)
+        if word != unit and word[-1:].isalpha():
+            marks = unit[len(word) :]
+            return (cache.get(word) or self.unit_ids(word, variant, cache)) + (cache.get(marks) or self.unit_ids(marks, variant, cache))
+        key = crc32(unit.encode(), (self.seed * 1_000_003 + variant) & 0xFFFFFFFF)
+        ids = array("i", self.segment(unit, key)).tobytes()
+        if len(unit) <= 64:
+            if len(cache) >= self.cache_words:
+                cache.clear()
+            cache[unit] = ids
+        return ids
+
     def encode(self, text: str | None, variant: int = 0) -> np.ndarray:
         """Piece ids of a text, which gets a leading space first, as the library does."""
         if not text:
             return np.empty(0, np.int32)
-        cache, parts = self.cache, []
-        for unit in UNIT.findall(" " + text):
-            ids = cache.get((variant, unit))
-            if ids is None:
-                key = crc32(unit.encode(), (self.seed * 1_000_003 + variant) & MASK)
-                ids = np.array(self.segment(unit, key), np.int32).tobytes()
-                if len(cache) >= self.cache_words:
-                    cache.clear()
-                if len(unit) <= 64:
-                    cache[variant, unit] = ids
-            parts.append(ids)
+        cache = self.caches.setdefault(variant, {})
+        parts = [cache.get(unit) or self.unit_ids(unit, variant, cache) for unit in UNIT.findall(" " + text)]
         return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids) -> str:
