@@ -3,7 +3,8 @@
 The tokenizer never joins characters across white space, so the tokens of a
 text are the sum over its words. The lengths of the most frequent words are
 computed once and broadcast; other words are encoded where they occur and
-remembered by the Python worker. No word is ever shuffled.
+remembered by the Python worker, in lower case and without marks at their end,
+as the tokenizer treats them. No word is ever shuffled.
 """
 
 from __future__ import annotations
@@ -20,12 +21,30 @@ from presslens.llm.common import read_table, words_of
 
 # Words in the broadcast table, and the counters of the sketch that finds them.
 FREQUENT_WORDS = 20_000
-SKETCH_ITEMS = 262_144
+SKETCH_ITEMS = 65_536
 # Words that a worker remembers before it starts afresh, which bounds its memory.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 750_000
 MAX_TOKENS = 2048
 
 
+# Marks that the tokenizer always parts from a letter or digit before them.
+MARKS = b".,;:!?$%&*#"
+
+
+def word_parts(word: bytes) -> tuple[bytes, ...]:
+    """A word in lower case and the marks at its end, which have the same tokens apart.
+
+    Words that may hold a special token, whose case counts, stay as they are.
+    """
+    if b"<|" in word:
+        return (word,)
+    word = word.lower()
+    stem = word.rstrip(MARKS)
+    if len(stem) < len(word) and stem[-1:].isalnum():
+        return stem, word[len(stem) :]
+    return (word,)
+
+
 class WordLengths:
     """Token counts of texts, word by word, with a table that grows as words are met."""
 
@@ -44,12 +63,16 @@ class WordLengths:
 
     def count(self, text: str | None) -> int:
         words = (text or "").encode().split()
-        if len(self.lengths) > self.cache_words + len(self.known):
-            self.lengths = dict(self.known)
-        missed = list({w for w in words if w not in self.lengths})
-        if missed:
-            self.learn(missed)
-        return sum(map(self.lengths.__getitem__, words))
+        found = list(map(self.lengths.get, words))
+        total = sum(filter(None, found))
+        if None in found:
+            parts = [p for w, n in zip(words, found) if n is None for p in word_parts(w)]
+            if len(self.lengths) > self.cache_words + len(self.known):
+                self.lengths = dict(self.known)
+            if new := [p for p in set(parts) if p not in self.lengths]:
+                self.learn(new)
+            total += sum(map(self.lengths.__getitem__, parts))
+        return total
 
 
 # The table of this Python worker, kept from task to task, by run.
