@@ -116,6 +116,32 @@ def top_words_per_source(articles: DataFrame, stop: list[str], n_top: int = 15)
     return top_terms(counts, ["publication"], n_top).select("publication", "rank", "term", "n")
 
 
+def top_bigrams_per_source(articles: DataFrame, stop: list[str], n_top: int = 15) -> DataFrame:
+    """(publication, rank, term, n): most frequent pairs of neighbouring counted words of each outlet."""
+    rows = cleaned_articles(articles).where(F.col("publication").isNotNull())
+    tokens = rows.select("publication", words(F.col("clean_text")).alias("_words")).select(
+        "publication", "_words", F.array_distinct(counted_words(F.array_join("_words", " "), stop)).alias("_counted")
+    )
+    marked = tokens.select("publication", F.transform("_words", lambda w: F.when(F.array_contains("_counted", w), w)).alias("_words"))
+    pairs = F.transform("_words", lambda w, i: F.concat(w, F.lit(" "), F.get("_words", i + 1)))
+    counts = marked.select("publication", F.explode(pairs).alias("term")).where(F.col("term").isNotNull())
+    counts = counts.groupBy("publication", "term").agg(F.count(F.lit(1)).alias("n"))
+    return top_terms(counts, ["publication"], n_top).select("publication", "rank", "term", "n")
+
+
+def title_word_stats(articles: DataFrame) -> DataFrame:
+    """Per outlet: mean, exact quartiles, total and maximum of the words in cleaned titles."""
+    rows = distinct_articles(articles.select("idx", "publication", "title")).where(F.col("publication").isNotNull())
+    counted = rows.select("publication", F.size(words(clean_text("title"))).alias("_n"))
+    return counted.groupBy("publication").agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        F.avg("_n").alias("mean_words"),
+        *[F.percentile("_n", q).alias(f"{name}_words") for q, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))],
+        F.sum("_n").cast("bigint").alias("total_words"),
+        F.max("_n").alias("max_words"),
+    )
+
+
 def cloud_tokens(clean: F.Column, stop: list[str]) -> F.Column:
     """Word-cloud tokens: possessive 's removed; stopwords, digit-only and empty tokens dropped."""
     stripped = F.transform(words(clean), lambda t: F.regexp_replace(t, "'s$", ""))
@@ -124,19 +150,21 @@ def cloud_tokens(clean: F.Column, stop: list[str]) -> F.Column:
 
 
 def fold_plurals(counts: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Where both w and w+'s' occur in a group, add the count of w+'s' to w and drop w+'s'."""
-    plural = counts.where(F.col("term").endswith("s") & (F.length("term") > 1)).select(
-        *group_cols,
-        F.expr("substring(term, 1, length(term) - 1)").alias("term"),
-        F.col("n").alias("_plural_n"),
-    )
-    singular_keys = counts.select(*group_cols, "term")
-    folded_in = plural.join(singular_keys, [*group_cols, "term"], "left_semi")
-    dropped = folded_in.select(*group_cols, F.concat("term", F.lit("s")).alias("term"))
-    kept = counts.join(dropped, [*group_cols, "term"], "left_anti")
-    return kept.join(folded_in, [*group_cols, "term"], "left").select(
-        *group_cols, "term", (F.col("n") + F.coalesce("_plural_n", F.lit(0))).alias("n")
+    """Where both w and w+'s' occur in a group, add the count of w+'s' to w and drop w+'s'.
+
+    In a chain such as lo, los, loss all counts go to the first word, so the
+    total of a group stays the same.
+    """
+    stem = F.regexp_replace("term", r"s+\z", "")
+    family = Window.partitionBy(*group_cols, "_stem").orderBy("_ending")
+    chains = (
+        counts.withColumn("_stem", stem)
+        .withColumn("_ending", F.length("term") - F.length("_stem"))
+        .withColumn("_chain", F.col("_ending") - F.row_number().over(family))
     )
+    return chains.groupBy(*group_cols, "_stem", "_chain").agg(
+        F.min_by("term", "_ending").alias("term"), F.sum("n").alias("n")
+    ).drop("_stem", "_chain")
 
 
 def cloud_weights(rows: DataFrame, text_col: str, group_cols: list[str], stop: list[str], max_words: int = 150) -> DataFrame:

@@ -186,8 +186,9 @@ def profile_correlation(articles: DataFrame, columns: list[str] = NUMERIC_COLUMN
 
 
 def row_fingerprint(df: DataFrame) -> F.Column:
-    """SHA-256 of a whole row, telling null apart from empty strings."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256))
+    """SHA-256 of a whole row, telling null apart from empty strings and times apart by the microsecond."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), options), 256))
 
 
 def profile_duplicates(articles: DataFrame) -> DataFrame:

@@ -98,6 +98,14 @@ def relabel_sources(articles: DataFrame, outlets: DataFrame) -> DataFrame:
     )
 
 
+def relabel_known_sources(articles: DataFrame, outlets: DataFrame, label_set: DataFrame) -> DataFrame:
+    """(idx, publication, label): short label of an outlet of the set, null for every other."""
+    listed = outlets.join(label_set.select("publication"), "publication", "left_semi")
+    labels = bounded_broadcast(listed.select("publication", F.col("short_label").alias("label")).dropDuplicates(["publication"]))
+    rows = distinct_articles(articles.select("idx", "publication"))
+    return rows.join(labels, "publication", "left").select("idx", "publication", "label")
+
+
 def count_in_window(articles: DataFrame, label_set: DataFrame, lo: str, hi: str) -> DataFrame:
     """(publication, n_rows, n_with_body) inside the closed window [lo, hi]."""
     rows = distinct_articles(

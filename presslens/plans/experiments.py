@@ -16,7 +16,8 @@ from presslens.operators.pca import principal_components, project
 from presslens.plans import classification as cl
 from presslens.plans import mentions as mention_plans
 from presslens.plans.words import stopword_list
-from presslens.session import checkpoint, new_output_dir
+from presslens.session import checkpoint, new_output_dir, small_list
+from presslens.sources import tables
 
 log = logging.getLogger(__name__)
 
@@ -140,6 +141,25 @@ def logreg_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.logreg_predict(train, test, _train_classes(m))
 
 
+def confusion_matrix_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test articles by true and predicted outlet for the linear SVM, zeros kept."""
+    return evaluate.confusion(svm_predictions(spark, data_dir), _set_classes(spark, data_dir))
+
+
+def svm_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per outlet of the linear SVM."""
+    return evaluate.class_report(confusion_matrix_svm(spark, data_dir))
+
+
+def logreg_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per outlet of logistic regression."""
+    return evaluate.class_report(evaluate.confusion(logreg_predictions(spark, data_dir), _set_classes(spark, data_dir)))
+
+
+def _set_classes(spark: SparkSession, data_dir: str) -> list[str]:
+    return small_list(tables.label_set(spark, data_dir, cl.MAIN_SET), "publication")
+
+
 def _ablation(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     rows = mention_plans.ablation_rows(spark, data_dir)
     variants = mention_plans.ablation_variants(spark, data_dir)

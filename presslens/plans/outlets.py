@@ -105,6 +105,21 @@ FROM a LEFT JOIN outlets o ON o.publication = a.publication
 """
 
 
+def relabel_known_sources(spark: SparkSession, data_dir: str, set_name: str = "imbalanced") -> DataFrame:
+    """Short labels for the outlets of a label set, null for all others."""
+    return relational.relabel_known_sources(
+        tables.articles(spark, data_dir), tables.outlets(spark, data_dir), tables.label_set(spark, data_dir, set_name)
+    )
+
+
+RELABEL_KNOWN_SOURCES_SQL = """
+WITH a AS (SELECT DISTINCT idx, publication FROM articles),
+     o AS (SELECT publication, short_label FROM outlets
+           WHERE publication IN (SELECT publication FROM label_sets WHERE set_name = 'imbalanced'))
+SELECT a.idx, a.publication, o.short_label AS label FROM a LEFT JOIN o ON o.publication = a.publication
+"""
+
+
 def count_in_window(
     spark: SparkSession,
     data_dir: str,

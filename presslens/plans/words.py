@@ -137,3 +137,32 @@ def cloud_weights_corpus(spark: SparkSession, data_dir: str, max_words: int = 15
 
 
 CLOUD_WEIGHTS_CORPUS_SQL = _cloud_sql("title", "1", "'base', 'extra'", "", False)
+
+
+def top_bigrams_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most frequent word pairs of each outlet, free of stopwords."""
+    return lexicon.top_bigrams_per_source(tables.articles(spark, data_dir), stopword_list(spark, data_dir))
+
+
+TOP_BIGRAMS_PER_SOURCE_SQL = f"""
+WITH w AS (SELECT publication, string_split({clean("article")}, ' ') AS ws FROM ({DISTINCT_ARTICLES}) WHERE publication IS NOT NULL),
+     p AS (SELECT publication, unnest(ws) AS a, unnest(ws[2:]) AS b FROM w),
+     s AS (SELECT word FROM stopwords WHERE list_name = 'base'),
+     c AS (SELECT publication, a || ' ' || b AS term, count(*) AS n FROM p
+           WHERE length(a) > 2 AND length(b) > 2 AND a NOT IN (FROM s) AND b NOT IN (FROM s) GROUP BY ALL),
+     r AS (SELECT publication, CAST(row_number() OVER (PARTITION BY publication ORDER BY n DESC, term) AS INTEGER) AS rank, term, n FROM c)
+SELECT * FROM r WHERE rank <= 15
+"""
+
+
+def title_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title length in words per outlet."""
+    return lexicon.title_word_stats(tables.articles(spark, data_dir))
+
+
+TITLE_WORD_STATS_SQL = f"""
+SELECT publication, count(*) AS n_articles, avg(n) AS mean_words, quantile_cont(n, 0.25) AS q1_words, quantile_cont(n, 0.5) AS median_words,
+       quantile_cont(n, 0.75) AS q3_words, CAST(sum(n) AS BIGINT) AS total_words, CAST(max(n) AS INTEGER) AS max_words
+FROM (SELECT publication, {word_count(clean("title"))} AS n FROM ({DISTINCT_ARTICLES}) WHERE publication IS NOT NULL)
+GROUP BY publication
+"""

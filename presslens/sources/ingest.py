@@ -1,8 +1,8 @@
 """Ingest the raw delivery into the typed article table; merge the correction feed; CSV interchange.
 
-Writes never remove existing data: a table location that already exists is
-left as it is (Spark's ``ignore`` mode), so re-running a job on the same input
-leaves the same table, and a new version of a table goes to a new location.
+Tables are written as versions (see ``versions``): new input is added to what a
+table holds, a failed write is never read, and running a job again on the same
+input changes nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from presslens import schema
 from presslens.functions.dates import month_start, parse_published_at
+from presslens.sources import versions
 from presslens.sources.tables import distinct_articles
 
 TYPED_COLUMNS = [f.name for f in schema.TYPED_ARTICLES.fields]
@@ -46,14 +47,13 @@ def quarantine_reason() -> F.Column:
 
 
 def ingest_articles(articles: DataFrame, table_dir: str) -> DataFrame:
-    """Write the typed table to ``table_dir``/articles and invalid rows with their reason to
-    ``table_dir``/quarantine; return the typed table as read back."""
+    """Add deliveries to the typed table ``table_dir``/articles and invalid rows with their reason
+    to ``table_dir``/quarantine; return the typed table as it stands. An idx already there adds nothing."""
     spark = articles.sparkSession
-    typed = typed_articles(articles)
-    typed.write.mode("ignore").parquet(f"{table_dir}/articles")
-    written = spark.read.schema(schema.TYPED_ARTICLES).parquet(f"{table_dir}/articles")
+    versions.add_unseen(typed_articles(articles), f"{table_dir}/articles", "idx")
+    written = versions.read_current(spark, f"{table_dir}/articles", schema.TYPED_ARTICLES)
     bad = written.where(~F.col("is_valid")).withColumn("reason", quarantine_reason())
-    bad.write.mode("ignore").parquet(f"{table_dir}/quarantine")
+    versions.add_unseen(bad, f"{table_dir}/quarantine", "idx")
     return written
 
 
@@ -102,14 +102,27 @@ def merge_revisions(articles: DataFrame, revisions: DataFrame) -> tuple[DataFram
 
 
 def apply_revisions(articles: DataFrame, revisions: DataFrame, table_dir: str) -> DataFrame:
-    """Write the merged article table and the quarantined revisions under ``table_dir``."""
+    """Merge a correction feed into the article table ``table_dir``/articles in place.
+
+    Articles and revisions not seen before are kept as delivered, and the
+    table is rebuilt from all of them. So a feed applied twice changes
+    nothing, and a revision that arrives late takes its place in time.
+    """
     spark = articles.sparkSession
-    merged, quarantine = merge_revisions(articles, revisions)
-    merged.write.mode("ignore").parquet(f"{table_dir}/articles")
-    quarantine.write.mode("ignore").parquet(f"{table_dir}/quarantine")
-    return spark.read.parquet(f"{table_dir}/articles")
+    delivered, feed = f"{table_dir}/delivered", f"{table_dir}/revisions"
+    versions.add_unseen(distinct_articles(articles), delivered, "idx")
+    versions.add_unseen(revisions.dropDuplicates(["revision_id"]), feed, "revision_id")
+    merged, quarantine = merge_revisions(
+        versions.read_current(spark, delivered, articles.schema), versions.read_current(spark, feed, revisions.schema)
+    )
+    versions.replace_table(merged, f"{table_dir}/articles")
+    versions.replace_table(quarantine, f"{table_dir}/quarantine")
+    return versions.read_current(spark, f"{table_dir}/articles", merged.schema)
 
 
+# Stands for null. Strings that are backslashes and an N carry one backslash more in the files.
+NULL_MARK = r"\N"
+
 # CSV interchange: RFC 4180 quoting with doubled quotes, nothing trimmed, microsecond timestamps.
 CSV_OPTIONS = {
     "header": "true",
@@ -121,14 +134,30 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "nullValue": NULL_MARK,
+    "emptyValue": "",
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header; an existing location is left unchanged."""
-    df.write.mode("ignore").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+def _strings(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return df.select(
+        *[F.regexp_replace(name, pattern, replacement).alias(name) if kind == "string" else name for name, kind in df.dtypes]
+    )
+
+
+def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Write ``df`` as CSV files with a header.
+
+    Output that is already there stays as it is, unless ``overwrite`` asks for
+    a new version, which readers then get.
+    """
+    spark = df.sparkSession
+    if overwrite or not versions.current_paths(spark, path):
+        marked = _strings(df, r"\A(\\+N)\z", r"\\$1")
+        marked.write.options(**CSV_OPTIONS | {"emptyValue": '""'}).csv(versions.next_path(spark, path, "base"))
 
 
 def read_csv(spark: SparkSession, path: str, declared=schema.ARTICLES) -> DataFrame:
     """Read CSV files written by ``write_csv`` with a declared schema."""
-    return spark.read.schema(declared).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    files = spark.read.schema(declared).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    return _strings(files.csv(versions.current_paths(spark, path)), r"\A\\(\\+N)\z", "$1")

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over articles arriving as files in a landing folder.
 
-Each job reads the landing folder with the declared schema, drops repeated
-deliveries with a watermark on ``ingested_at`` (copies of a delivery are
-equal in every column, so they share their arrival time and the dedup state
-only has to cover the watermark delay), and keeps its progress in a
-checkpoint folder, so a stopped job restarts where it left off.
+Each job reads the landing folder with the declared schema, drops deliveries
+whose idx it has seen before, and keeps its progress in a checkpoint folder,
+so a stopped job restarts where it left off. Files may come in any order: the
+seen ids are kept without a time limit, so no late row is lost. For long runs
+set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider,
+which holds them on disk.
 
 Aggregates keep their counts in the state store and write, per micro-batch,
 a snapshot into a new folder named by batch id and run; the result is the
@@ -24,8 +25,6 @@ from presslens.functions.dates import month_end, month_start, parse_published_at
 from presslens.operators.lexicon import counted_words, top_terms
 from presslens.functions.text import clean_text
 
-DEDUP_DELAY = "1 hour"
-
 
 def article_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Articles in arrival order, one new file per micro-batch by default."""
@@ -36,9 +35,9 @@ def article_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
-def unique_deliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of an idx, across micro-batches."""
-    return stream.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["idx"])
+def unique_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of an idx, across micro-batches and however late."""
+    return stream.dropDuplicates(["idx"])
 
 
 def typed_stream(stream: DataFrame) -> DataFrame:
