@@ -23,7 +23,7 @@ from presslens.llm.common import read_table, words_of
 FREQUENT_WORDS = 20_000
 SKETCH_ITEMS = 65_536
 # Words that a worker remembers before it starts afresh, which bounds its memory.
-CACHE_WORDS = 750_000
+CACHE_WORDS = 1_500_000
 MAX_TOKENS = 2048
 
 
