@@ -15,7 +15,8 @@ import os
 import re
 import uuid
 from array import array
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -30,7 +31,7 @@ DROPOUT = 0.1
 SEED = 17
 N_VARIANTS = 4
 # Units a worker remembers per variant before it starts afresh, which bounds its memory.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 550_000
 # No piece crosses these units: spaces start a word, and a line feed has no merges.
 UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
@@ -76,15 +77,18 @@ class PieceCoder:
         """
         rank_of, limit, n = self.ranks.get, self.limit, len(unit)
         end, before = list(range(1, n + 1)), list(range(-1, n))
-        agenda: list[tuple[int, int, int]] = []
+
+        def taken(rank: int, left: int) -> bool:
+            return ((key + rank * 0x9E3779B1 + left * 0x85EBCA6B) * 0x2C1B3C6D >> 16) & 0xFFFF >= limit
 
         def offer(left: int, stop: int) -> None:
             rank = rank_of(unit[left:stop])
-            if rank is not None and ((key + rank * 0x9E3779B1 + left * 0x85EBCA6B) * 0x2C1B3C6D >> 16) & 0xFFFF >= limit:
+            if rank is not None and taken(rank, left):
                 heappush(agenda, (rank, left, stop))
 
-        for i in range(n - 1):
-            offer(i, i + 2)
+        pairs = map(add, unit, unit[1:])
+        agenda = [(rank, i, i + 2) for i, rank in enumerate(map(rank_of, pairs)) if rank is not None and taken(rank, i)]
+        heapify(agenda)
         while agenda:
             _, left, stop = heappop(agenda)
             right = end[left]
