@@ -31,7 +31,7 @@ DROPOUT = 0.1
 SEED = 17
 N_VARIANTS = 4
 # Units a worker remembers per variant before it starts afresh, which bounds its memory.
-CACHE_WORDS = 550_000
+CACHE_WORDS = 900_000
 # No piece crosses these units: spaces start a word, and a line feed has no merges.
 UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
@@ -78,16 +78,16 @@ class PieceCoder:
         rank_of, limit, n = self.ranks.get, self.limit, len(unit)
         end, before = list(range(1, n + 1)), list(range(-1, n))
 
-        def taken(rank: int, left: int) -> bool:
-            return ((key + rank * 0x9E3779B1 + left * 0x85EBCA6B) * 0x2C1B3C6D >> 16) & 0xFFFF >= limit
-
         def offer(left: int, stop: int) -> None:
             rank = rank_of(unit[left:stop])
-            if rank is not None and taken(rank, left):
+            if rank is not None and ((key + rank * 0x9E3779B1 + left * 0x85EBCA6B) * 0x2C1B3C6D >> 16) & 0xFFFF >= limit:
                 heappush(agenda, (rank, left, stop))
 
-        pairs = map(add, unit, unit[1:])
-        agenda = [(rank, i, i + 2) for i, rank in enumerate(map(rank_of, pairs)) if rank is not None and taken(rank, i)]
+        agenda = [
+            (rank, i, i + 2)
+            for i, rank in enumerate(map(rank_of, map(add, unit, unit[1:])))
+            if rank is not None and ((key + rank * 0x9E3779B1 + i * 0x85EBCA6B) * 0x2C1B3C6D >> 16) & 0xFFFF >= limit
+        ]
         heapify(agenda)
         while agenda:
             _, left, stop = heappop(agenda)
