@@ -147,22 +147,29 @@ def worker_coder(run: str, shared: Broadcast) -> PieceCoder:
     return _worker[run]
 
 
-def _share(spark: SparkSession, model_file: str, dropout: float, seed: int) -> Broadcast:
+def _share(spark: SparkSession, model_file: str, *options) -> Broadcast:
     with open(model_file, "rb") as f:
-        return spark.sparkContext.broadcast((f.read(), dropout, seed))
+        return spark.sparkContext.broadcast((f.read(), *options))
 
 
 def encode(
-    docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model_file: str,
+    dropout: float = DROPOUT,
+    seed: int = SEED,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    cache_words: int = CACHE_WORDS,
 ) -> DataFrame:
     """Piece ids of every whole text.
 
     Returns doc_id, n_tokens, token_ids and lossless, which says that the ids
     decode to the text. Null and empty texts have no tokens. Characters
     outside the vocabulary become bytes. Rows with the same id and text get
-    the same pieces; dropout 0 gives those of the library.
+    the same pieces; dropout 0 gives those of the library. ``cache_words`` bounds
+    the memory of a worker and does not change the result.
     """
-    shared, run = _share(docs.sparkSession, model_file, dropout, seed), uuid.uuid4().hex
+    shared, run = _share(docs.sparkSession, model_file, dropout, seed, cache_words), uuid.uuid4().hex
     kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("lossless", pa.bool_())])
 
     @F.arrow_udf("struct<token_ids:array<int>,lossless:boolean>")
