@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return piece_dropout.encode(docs, piece_dropout.model_file())
+    """Token ids of each document. The workers still hold what earlier stages left, so they remember fewer words."""
+    return piece_dropout.encode(docs, piece_dropout.model_file(), cache_words=300_000)
 
 
 STAGES = [
