@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from presslens.functions.text import analyser_tokens, bigrams, clean_text, witho
 from presslens.operators import evaluate, features, naive_bayes, relational, split
 from presslens.plans.sql_parts import clean
 from presslens.plans.words import stopword_list
-from presslens.session import new_output_dir, small_list
+from presslens.session import checkpoint, new_output_dir, small_list
 from presslens.sources import tables
 
 MAIN_SET = "imbalanced"
@@ -68,13 +67,13 @@ class TextModel:
 def fit_text_model(
     docs: DataFrame, stop: list[str], ngram: str = "1-1", max_features: int | None = schema.MAX_FEATURES, use_idf: bool = True
 ) -> TextModel:
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    docs = checkpoint(docs)
     counts = features.term_counts(docs, stop, ngram)
     train_ids = docs.where(F.col("part") == "train").select("idx")
     n_train = train_ids.count()
     vocab = features.vocabulary(counts.join(train_ids, "idx", "left_semi"), max_features)
     vocab = features.with_idf(vocab, n_train) if use_idf else vocab.withColumn("idf", F.lit(1.0))
-    vocab = vocab.persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = checkpoint(vocab)
     bow = features.bag_of_words(counts, vocab)
     weights = features.tfidf(bow, vocab)
     return TextModel(docs, counts, vocab, n_train, weights)

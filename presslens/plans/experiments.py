@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslens import schema
 from presslens.operators import evaluate, linear, mentions, split, tuning
-from presslens.operators.features import features_terms_column, term_counts
+from presslens.operators.features import features_terms_column
 from presslens.operators.pca import principal_components, project
 from presslens.plans import classification as cl
 from presslens.plans import mentions as mention_plans
@@ -37,29 +38,17 @@ def _train_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(
-    spark: SparkSession, data_dir: str, k: int, ngrams: list[str], alphas: list[float], write_to: str | None = None,
-    docs: DataFrame | None = None, doc_counts: dict[str, DataFrame] | None = None,
+    spark: SparkSession, data_dir: str, k: int, ngrams: list[str], alphas: list[float], write_to: str | None = None
 ) -> DataFrame:
-    """(ngram, alpha, fold, accuracy) of naive Bayes with k stratified folds of the training part.
-
-    ``docs`` and ``doc_counts`` (term counts per n-gram range) may be passed
-    in so that runs with different fold counts tokenise the documents once.
-    """
-    docs = docs if docs is not None else _train_docs(spark, data_dir)
+    """(ngram, alpha, fold, accuracy) of naive Bayes with k stratified folds of the training part."""
+    docs = checkpoint(_train_docs(spark, data_dir))
     folds = split.stratified_folds(docs.select("idx", "publication"), k, schema.SEED)
     if write_to:
         folds.write.parquet(f"{write_to}/folds")
         folds = spark.read.parquet(f"{write_to}/folds")
     stop = _stop(spark, data_dir)
-    doc_counts = doc_counts or {}
-    parts = [
-        tuning.cv_accuracy(docs, folds, stop, ng, alphas, k, doc_counts=doc_counts.get(ng)).withColumn("ngram", F.lit(ng))
-        for ng in ngrams
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("ngram", F.col("alpha").cast("double").alias("alpha"), "fold", "accuracy")
+    parts = [tuning.cv_accuracy(docs, folds, stop, ng, alphas, k).withColumn("ngram", F.lit(ng)) for ng in ngrams]
+    return reduce(DataFrame.unionByName, parts).select("ngram", "alpha", "fold", "accuracy")
 
 
 def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,43 +72,67 @@ def cv_scores_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_scores(cv_grid_search(spark, data_dir))
 
 
-def _nb_scores(m: cl.TextModel, alpha: float) -> DataFrame:
-    return evaluate.scores(cl.naive_bayes_run(m, alpha).predictions)
+def _best_model(spark: SparkSession, data_dir: str) -> tuple[str, float, DataFrame]:
+    """The best grid configuration and its predictions for the test part after a refit on the training part."""
+    best = cv_scores_summary(spark, data_dir).where(F.col("rank") == 1).first()
+    m = cl.text_model(spark, data_dir, ngram=best["ngram"])
+    return best["ngram"], float(best["alpha"]), cl.naive_bayes_run(m, best["alpha"]).predictions
 
 
 def nb_best_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best grid configuration on the training part and score it on the test part."""
-    best = cv_scores_summary(spark, data_dir).where(F.col("rank") == 1).first()
-    m = cl.text_model(spark, data_dir, ngram=best["ngram"])
-    s = _nb_scores(m, best["alpha"])
-    return s.select(F.lit(best["ngram"]).alias("ngram"), F.lit(float(best["alpha"])).alias("alpha"), "accuracy", "macro_f1")
+    ngram, alpha, predictions = _best_model(spark, data_dir)
+    return evaluate.scores(predictions).select(
+        F.lit(ngram).alias("ngram"), F.lit(alpha).alias("alpha"), "accuracy", "macro_f1"
+    )
+
+
+def confusion_matrix_nb_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test articles by true and predicted outlet for the best naive Bayes of the grid, zeros kept."""
+    return evaluate.confusion(_best_model(spark, data_dir)[2], _set_classes(spark, data_dir))
+
+
+def class_report_nb_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per outlet of the best naive Bayes of the grid."""
+    return evaluate.class_report(confusion_matrix_nb_tuned(spark, data_dir))
 
 
 def cv_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3, 5, 10)) -> DataFrame:
-    """Cross-validated accuracy of the tuned naive Bayes for several fold counts."""
+    """Cross-validated accuracy of the tuned naive Bayes for several fold counts.
+
+    The folds of all counts are numbered through and evaluated in one run. A
+    fold number modulo a common multiple of the counts gives the fold of each.
+    """
+    started = time.time()
     docs = checkpoint(_train_docs(spark, data_dir))
-    counts = {TUNED_NGRAM: checkpoint(term_counts(docs, _stop(spark, data_dir), TUNED_NGRAM))}
-    rows = []
-    for k in ks:
-        t0 = time.time()
-        scores = cross_validate(spark, data_dir, k, [TUNED_NGRAM], [TUNED_ALPHA], docs=docs, doc_counts=counts)
-        agg = scores.agg(F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy")).first()
-        log.info("cv with %d folds took %.1f s", k, time.time() - t0)
-        rows.append((k, k, float(agg["mean_accuracy"]), float(agg["std_accuracy"])))
-    return spark.createDataFrame(rows, "k int, n_folds int, mean_accuracy double, std_accuracy double")
+    common = split.stratified_folds(docs.select("idx", "publication"), math.lcm(*ks), schema.SEED)
+    numbered = F.array(*[F.col("fold") % k + sum(ks[:i]) for i, k in enumerate(ks)])
+    folds = common.select("idx", "publication", F.explode(numbered).alias("fold"))
+    scores = tuning.cv_accuracy(docs, folds, _stop(spark, data_dir), TUNED_NGRAM, [TUNED_ALPHA], sum(ks))
+    k_of = F.array(*[F.lit(k) for k in ks for _ in range(k)])
+    summary = checkpoint(
+        scores.groupBy(F.get(k_of, F.col("fold")).alias("k")).agg(
+            F.count(F.lit(1)).cast("int").alias("n_folds"),
+            F.avg("accuracy").alias("mean_accuracy"),
+            F.stddev_pop("accuracy").alias("std_accuracy"),
+        )
+    )
+    log.info("cross-validation with %s folds took %.1f s", ks, time.time() - started)
+    return summary
 
 
 def _vectors(m: cl.TextModel, ngram: str, stop: list[str]) -> tuple[DataFrame, DataFrame]:
     docs = features_terms_column(m.docs, stop, ngram)
     vec = linear.vectorise(docs, m.vocab).select("idx", "publication", "part", "features")
     train = linear.sized_for_iterations(vec.where(F.col("part") == "train"), m.n_train)
-    test = vec.where(F.col("part") == "test").persist(StorageLevel.MEMORY_AND_DISK)
-    return train, test
+    return train, vec.where(F.col("part") == "test")
 
 
 def svm_run(m: cl.TextModel, ngram: str, stop: list[str], classes: list[str]) -> DataFrame:
     train, test = _vectors(m, ngram, stop)
-    return linear.svm_predict(train, test, classes)
+    predicted = linear.svm_predict(train, test, classes)
+    train.unpersist()
+    return predicted
 
 
 def _train_classes(m: cl.TextModel) -> list[str]:
@@ -138,7 +151,9 @@ def logreg_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = _stop(spark, data_dir)
     m = cl.text_model(spark, data_dir, ngram="1-1")
     train, test = _vectors(m, "1-1", stop)
-    return linear.logreg_predict(train, test, _train_classes(m))
+    predicted = linear.logreg_predict(train, test, _train_classes(m))
+    train.unpersist()
+    return predicted
 
 
 def confusion_matrix_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +246,8 @@ def _components(m: cl.TextModel, k: int):
     return principal_components(train, m.n_train, n_features, k), n_features
 
 
-def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training documents on the first two principal components of the centred TF-IDF matrix."""
-    m = cl.text_model(spark, data_dir)
+def _train_map(m: cl.TextModel) -> DataFrame:
+    """(idx, publication, pc1, pc2, ratio1, ratio2) of the training documents of a model."""
     comp, _ = _components(m, 2)
     docs = m.docs.where(F.col("part") == "train").select("idx", "publication")
     coords = project(m.part(m.weights, "train"), docs, comp)
@@ -246,6 +260,16 @@ def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training documents on the first two principal components of the centred TF-IDF matrix."""
+    return _train_map(cl.text_model(spark, data_dir))
+
+
+def pca_label_set_map(spark: SparkSession, data_dir: str, set_name: str = "balanced_trio") -> DataFrame:
+    """The same map for another label set with unigrams and bigrams, to see whether its outlets separate better."""
+    return _train_map(cl.text_model(spark, data_dir, TUNED_NGRAM, set_name))
+
+
 PCA_CONFIGURATIONS = [
     ("c1", "1-1", False, False),
     ("c2", "1-1", True, False),
@@ -254,19 +278,42 @@ PCA_CONFIGURATIONS = [
 ]
 
 
-def pca_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explained variance of the first two components for four cumulative vectoriser settings."""
-    docs = cl.split_documents(spark, data_dir)
+# Each departs from the first in one setting only.
+PCA_SINGLE_CHANGES = [
+    ("base", "1-1", False, True),
+    ("stopwords", "1-1", True, True),
+    ("no_idf", "1-1", False, False),
+    ("bigrams", "1-2", False, True),
+]
+
+
+def _explained(spark: SparkSession, data_dir: str, configurations: list[tuple], write_to: str | None = None) -> DataFrame:
+    docs = checkpoint(cl.split_documents(spark, data_dir))
     rows = []
-    for name, ngram, use_stop, use_idf in PCA_CONFIGURATIONS:
+    for name, ngram, use_stop, use_idf in configurations:
         stop = _stop(spark, data_dir) if use_stop else []
         m = cl.fit_text_model(docs, stop, ngram, schema.MAX_FEATURES, use_idf)
         comp, n_features = _components(m, 2)
-        for i, r in enumerate(comp.ratios):
-            rows.append((name, i + 1, float(r), int(n_features)))
+        rows += [(name, i + 1, float(r), int(n_features)) for i, r in enumerate(comp.ratios)]
+        if write_to:
+            train = docs.where(F.col("part") == "train").select("idx", "publication")
+            project(m.part(m.weights, "train"), train, comp).write.parquet(f"{write_to}/configuration={name}")
     return spark.createDataFrame(rows, "configuration string, component int, ratio double, n_features bigint")
 
 
+def pca_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explained variance of the first two components for four cumulative vectoriser settings."""
+    return _explained(spark, data_dir, PCA_CONFIGURATIONS)
+
+
+def pca_single_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explained variance of the first two components when one vectoriser setting at a time changes.
+
+    The coordinates of the training documents are written for each configuration.
+    """
+    return _explained(spark, data_dir, PCA_SINGLE_CHANGES, new_output_dir(spark, "pca-single-changes"))
+
+
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explained and cumulative variance of the first ten principal components."""
     comp, _ = _components(cl.text_model(spark, data_dir), 10)

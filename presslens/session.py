@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this row count are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Tables of at most this many bytes, written as JSON, are broadcast to every task.
+BROADCAST_BYTES = 128 * 2**20
 # Lists pulled to the driver to become literal arrays (stopwords, label sets).
 LITERAL_LIST_LIMIT = 100_000
 
@@ -62,13 +62,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``max_rows``.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its rows, written as JSON, take at most ``max_bytes``.
 
     Beyond the bound the frame is returned unhinted and the join shuffles.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    size = df.agg(F.sum(F.octet_length(row).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def small_list(df: DataFrame, column: str, max_items: int = LITERAL_LIST_LIMIT) -> list:
