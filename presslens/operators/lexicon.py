@@ -13,24 +13,25 @@ from pyspark.sql import functions as F
 
 from presslens.functions.text import clean_text, without_words, word_count, words
 from presslens.session import bounded_broadcast
-from presslens.sources.tables import distinct_articles
+from presslens.sources.tables import distinct_articles, distinct_texts
 
 
 def cleaned_articles(articles: DataFrame, *extra: str) -> DataFrame:
     """(idx, publication, clean_text, extra...) over distinct idx."""
-    rows = distinct_articles(articles.select("idx", "publication", "article", *extra))
+    rows = distinct_texts(articles.select("idx", "publication", "article", *extra))
     return rows.withColumn("clean_text", clean_text("article")).drop("article")
 
 
 def clean_texts(articles: DataFrame) -> DataFrame:
     """(idx, clean_text, clean_title) over distinct idx."""
-    rows = distinct_articles(articles.select("idx", "article", "title"))
+    rows = distinct_texts(articles.select("idx", "article", "title"))
     return rows.select("idx", clean_text("article").alias("clean_text"), clean_text("title").alias("clean_title"))
 
 
 def word_counts(articles: DataFrame) -> DataFrame:
     """(idx, publication, word_count) of the cleaned body."""
-    return cleaned_articles(articles).select("idx", "publication", word_count("clean_text").alias("word_count"))
+    cleaned = articles.select("idx", "publication", clean_text("article").alias("clean_text"))
+    return distinct_articles(cleaned.select("idx", "publication", word_count("clean_text").alias("word_count")))
 
 
 def word_stats(articles: DataFrame) -> DataFrame:
@@ -131,8 +132,8 @@ def top_bigrams_per_source(articles: DataFrame, stop: list[str], n_top: int = 15
 
 def title_word_stats(articles: DataFrame) -> DataFrame:
     """Per outlet: mean, exact quartiles, total and maximum of the words in cleaned titles."""
-    rows = distinct_articles(articles.select("idx", "publication", "title")).where(F.col("publication").isNotNull())
-    counted = rows.select("publication", F.size(words(clean_text("title"))).alias("_n"))
+    rows = articles.where(F.col("publication").isNotNull())
+    counted = distinct_articles(rows.select("idx", "publication", F.size(words(clean_text("title"))).alias("_n")))
     return counted.groupBy("publication").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.avg("_n").alias("mean_words"),

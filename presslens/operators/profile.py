@@ -103,10 +103,16 @@ def null_cooccurrence(articles: DataFrame) -> DataFrame:
     ).select("c.column_name", "n_selected", F.col("c.n_null").cast("bigint").alias("n_null"))
 
 
+def _distinct(df: DataFrame, column: str) -> F.Column:
+    """Number of different values of a column; strings are told apart by their SHA-256, so no text is shuffled."""
+    value = F.col(column)
+    return F.countDistinct(F.unhex(F.sha2(value, 256)) if isinstance(df.schema[column].dataType, T.StringType) else value)
+
+
 def distinct_count(articles: DataFrame) -> DataFrame:
     """(column_name, n_distinct) of non-null values for every column."""
     columns = articles.columns
-    agg = articles.agg(*[F.countDistinct(c).alias(f"_d_{c}") for c in columns])
+    agg = articles.agg(*[_distinct(articles, c).alias(f"_d_{c}") for c in columns])
     return agg.select(_long({c: F.col(f"_d_{c}") for c in columns}, "n_distinct").alias("c")).select(
         "c.column_name", "c.n_distinct"
     )
@@ -151,7 +157,7 @@ def profile_string(articles: DataFrame, columns: list[str] = STRING_COLUMNS) ->
                 F.count(c).alias("n"),
                 F.count_if(F.col(c).isNull()).cast("bigint").alias("n_missing"),
                 F.count_if(F.col(c) == "").cast("bigint").alias("n_empty"),
-                F.countDistinct(c).alias("n_distinct"),
+                _distinct(articles, c).alias("n_distinct"),
                 F.min(F.length(c)).alias("min_length"),
                 F.max(F.length(c)).alias("max_length"),
                 F.avg(F.length(c)).alias("mean_length"),
@@ -215,12 +221,12 @@ def sample_excerpts(articles: DataFrame, publication: str, n: int = 3, length: i
     """The n lowest-idx non-null bodies of one outlet, cut to ``length`` code points."""
     rows = distinct_articles(
         articles.where((F.col("publication") == F.lit(publication)) & F.col("article").isNotNull()).select(
-            "idx", "article"
+            "idx", F.substring("article", 1, length).alias("excerpt")
         )
     )
     first = rows.orderBy("idx").limit(n)
     return first.select(
         F.row_number().over(Window.orderBy("idx")).alias("rank"),
         "idx",
-        F.substring("article", 1, length).alias("excerpt"),
+        "excerpt",
     )

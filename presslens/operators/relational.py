@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.dates import parse_published_at
 from presslens.session import bounded_broadcast
-from presslens.sources.tables import distinct_articles
+from presslens.sources.tables import distinct_articles, distinct_texts
 
 
 def articles_per_source(articles: DataFrame) -> DataFrame:
@@ -72,17 +72,13 @@ def filter_source_list(articles: DataFrame, label_set: DataFrame) -> DataFrame:
 
 def filter_one_source(articles: DataFrame, publication: str) -> DataFrame:
     """Every column of one outlet's articles, one row per idx."""
-    return distinct_articles(articles.where(F.col("publication") == F.lit(publication)))
+    return distinct_texts(articles.where(F.col("publication") == F.lit(publication)))
 
 
 def filter_non_null_text(articles: DataFrame, label_set: DataFrame, text_column: str = "article") -> DataFrame:
     """(idx, publication, text) of a label set's articles that carry the text column."""
-    rows = distinct_articles(
-        articles.where(F.col(text_column).isNotNull()).select(
-            "idx", "publication", F.col(text_column).alias("text")
-        )
-    )
-    return in_label_set(rows, label_set).select("idx", "publication", "text")
+    rows = articles.where(F.col(text_column).isNotNull()).select("idx", "publication", F.col(text_column).alias("text"))
+    return distinct_texts(in_label_set(rows, label_set).select("idx", "publication", "text"))
 
 
 def relabel_sources(articles: DataFrame, outlets: DataFrame) -> DataFrame:

@@ -191,7 +191,7 @@ SELECT sp.idx, sp.publication, {clean("d.article")} AS clean_text, sp.part FROM
 def analyzer_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectoriser tokens of every body, with and without stopwords, by position."""
     stop = stopword_list(spark, data_dir, ("base", "extra"))
-    rows = tables.distinct_articles(
+    rows = tables.distinct_texts(
         tables.articles(spark, data_dir).where(F.col("article").isNotNull()).select("idx", "article")
     )
     toks = rows.select("idx", analyser_tokens(clean_text("article")).alias("_t"))
@@ -222,7 +222,7 @@ SELECT idx, true AS stop, CAST(generate_subscripts(toks, 1) AS INTEGER) AS posit
 def analyzer_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent token pairs after stopword removal, the bigrams of 1-2-gram features."""
     stop = stopword_list(spark, data_dir, ("base", "extra"))
-    rows = tables.distinct_articles(
+    rows = tables.distinct_texts(
         tables.articles(spark, data_dir).where(F.col("article").isNotNull()).select("idx", "article")
     )
     toks = rows.select("idx", without_words(analyser_tokens(clean_text("article")), stop).alias("_tok"))

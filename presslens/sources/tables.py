@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens import schema
+from presslens.session import checkpoint
+
+# Ids of 8 bytes that are broadcast to tell repeated deliveries apart.
+MAX_BROADCAST_IDS = 5_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +41,20 @@ def distinct_articles(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["idx"])
 
 
+def distinct_texts(df: DataFrame) -> DataFrame:
+    """One row per delivery id for rows that carry whole texts.
+
+    Few articles are delivered more than once. Their ids are found first, and
+    only their rows are shuffled. If the ids are too many to broadcast, all
+    rows are shuffled.
+    """
+    repeated = checkpoint(df.groupBy("idx").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("idx"))
+    if repeated.count() > MAX_BROADCAST_IDS:
+        return distinct_articles(df)
+    ids = F.broadcast(repeated)
+    return df.join(ids, "idx", "left_anti").unionByName(distinct_articles(df.join(ids, "idx", "left_semi")))
+
+
 def unique_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_articles(articles(spark, data_dir))
 
