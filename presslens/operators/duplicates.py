@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslens.functions.dates import parse_published_at
 from presslens.sources.tables import distinct_articles
 
 
@@ -86,3 +87,38 @@ def cross_source_duplicates(articles: DataFrame) -> DataFrame:
     return pairs.groupBy(
         F.col("_pair.publication_a").alias("publication_a"), F.col("_pair.publication_b").alias("publication_b")
     ).agg(F.sum("_n").alias("n_shared"))
+
+
+def wire_matches(articles: DataFrame, wires: dict[str, str]) -> DataFrame:
+    """What each article of other outlets shares with the wire services.
+
+    ``wires`` maps the name of a wire outlet to the term it is searched by.
+    Returns idx, publication, mentions_wire, same_body, same_title and
+    after_wire, which says that the article is dated no earlier than the first
+    wire article with its body. Only digests and flags are shuffled.
+    """
+    body = F.lower(F.coalesce("article", F.lit("")))
+    named = F.exists(F.array(*[F.lit(t) for t in wires.values()]).cast("array<string>"), lambda t: F.contains(body, t))
+    rows = distinct_articles(
+        articles.where(F.col("publication").isNotNull()).select(
+            "idx", "publication", F.to_date(parse_published_at("date")).alias("day"), named.alias("mentions_wire"),
+            body_digest("article").alias("body"), body_digest("title").alias("title"),
+        )
+    )
+    from_wire = F.col("publication").isin(list(wires))
+    bodies = rows.where(from_wire & F.col("body").isNotNull()).groupBy("body").agg(F.min("day").alias("first_day"), F.lit(True).alias("same_body"))
+    titles = rows.where(from_wire & F.col("title").isNotNull()).groupBy("title").agg(F.lit(True).alias("same_title"))
+    found = rows.where(~from_wire).join(bodies, "body", "left").join(titles, "title", "left")
+    return found.select(
+        "idx", "publication", "mentions_wire",
+        *[F.coalesce(c, F.lit(False)).alias(c) for c in ("same_body", "same_title")],
+        F.coalesce(F.col("day") >= F.col("first_day"), F.lit(False)).alias("after_wire"),
+    )
+
+
+def syndication_counts(matches: DataFrame) -> DataFrame:
+    """Per outlet, how many articles each finding of ``wire_matches`` holds for."""
+    names = {"mentions_wire": "n_mention", "same_body": "n_same_body", "same_title": "n_same_title", "after_wire": "n_after_wire"}
+    return matches.groupBy("publication").agg(
+        F.count(F.lit(1)).alias("n_articles"), *[F.count_if(F.col(c)).alias(name) for c, name in names.items()]
+    )

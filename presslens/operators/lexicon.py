@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from presslens.functions.dates import parse_published_at
 from presslens.functions.text import clean_text, without_words, word_count, words
-from presslens.session import bounded_broadcast
+from presslens.session import bounded_broadcast, checkpoint
 from presslens.sources.tables import distinct_articles, distinct_texts
 
 
@@ -117,6 +118,69 @@ def top_words_per_source(articles: DataFrame, stop: list[str], n_top: int = 15)
     return top_terms(counts, ["publication"], n_top).select("publication", "rank", "term", "n")
 
 
+def distinctiveness(counts: DataFrame, scope_cols: list[str]) -> DataFrame:
+    """Add ``n_elsewhere`` and ``score`` to counts (scope..., publication, term, n).
+
+    With p the share of a term among an outlet's words and q its smoothed share
+    among the words of all other outlets in the scope, the score is p * ln(p / q):
+    high for words that are frequent here and rare elsewhere.
+    """
+    counts = checkpoint(counts)
+    sizes = counts.groupBy(*scope_cols, "publication").agg(F.sum("n").alias("_size"))
+    others = F.sum("_size").over(Window.partitionBy(*scope_cols)) - F.col("_size")
+    sized = counts.join(bounded_broadcast(sizes.withColumn("_others", others)), [*scope_cols, "publication"])
+    elsewhere = F.sum("n").over(Window.partitionBy(*scope_cols, "term")) - F.col("n")
+    here = F.col("n") / F.col("_size")
+    there = (F.col("n_elsewhere") + 1) / (F.col("_others") + 1)
+    return sized.withColumn("n_elsewhere", elsewhere).withColumn("score", here * F.ln(here / there)).drop("_size", "_others")
+
+
+def distinctive_words_per_source(articles: DataFrame, stop: list[str], n_top: int = 15) -> DataFrame:
+    """(publication, rank, term, n, n_elsewhere, score): the words that set each outlet apart."""
+    rows = cleaned_articles(articles).where(F.col("publication").isNotNull())
+    exploded = rows.select("publication", F.explode(counted_words(F.col("clean_text"), stop)).alias("term"))
+    scored = distinctiveness(exploded.groupBy("publication", "term").agg(F.count(F.lit(1)).alias("n")), [])
+    return top_terms(scored, ["publication"], n_top, "score").select("publication", "rank", "term", "n", "n_elsewhere", "score")
+
+
+def event_vocabulary(
+    articles: DataFrame, label_set: DataFrame, events: dict[str, tuple[str, str]], stop: list[str], n_top: int = 15
+) -> DataFrame:
+    """The most distinctive words of each listed outlet during events, against the same days a year earlier.
+
+    ``events`` names the first and last day of each event. Returns event,
+    publication, rank, term, n, score, baseline_n and baseline_score, the last
+    null for words the outlet did not use a year earlier.
+    """
+    day = F.to_date(parse_published_at("date"))
+    windows = [
+        F.when(
+            day.between(F.add_months(F.lit(first).cast("date"), -12 * back), F.add_months(F.lit(last).cast("date"), -12 * back)),
+            F.struct(F.lit(name).alias("event"), F.lit(back).alias("years_back")),
+        )
+        for name, (first, last) in events.items()
+        for back in (0, 1)
+    ]
+    listed = articles.join(bounded_broadcast(label_set.select("publication")), "publication", "left_semi")
+    placed = listed.withColumn("windows", F.array_compact(F.array(*windows))).where(F.size("windows") > 0)
+    words_in = cleaned_articles(placed, "windows").select(
+        "publication", F.explode("windows").alias("w"), counted_words(F.col("clean_text"), stop).alias("terms")
+    )
+    counts = (
+        words_in.select("w.event", "w.years_back", "publication", F.explode("terms").alias("term"))
+        .groupBy("event", "years_back", "publication", "term")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    scored = distinctiveness(counts, ["event", "years_back"])
+    top = top_terms(scored.where("years_back = 0"), ["event", "publication"], n_top, "score")
+    before = scored.where("years_back = 1").select(
+        "event", "publication", "term", F.col("n").alias("baseline_n"), F.col("score").alias("baseline_score")
+    )
+    return top.join(before, ["event", "publication", "term"], "left").select(
+        "event", "publication", "rank", "term", "n", "score", F.coalesce("baseline_n", F.lit(0)).alias("baseline_n"), "baseline_score"
+    )
+
+
 def top_bigrams_per_source(articles: DataFrame, stop: list[str], n_top: int = 15) -> DataFrame:
     """(publication, rank, term, n): most frequent pairs of neighbouring counted words of each outlet."""
     rows = cleaned_articles(articles).where(F.col("publication").isNotNull())

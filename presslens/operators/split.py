@@ -78,6 +78,20 @@ def split_balance(assignments: DataFrame, classes: list[str], label: str = "publ
     return full.select("split", "part", label, "n", F.when(total > 0, F.col("n") / total).otherwise(F.lit(0.0)).alias("share"))
 
 
+def leaked_rows(docs: DataFrame) -> DataFrame:
+    """(idx, leaked) of the test rows: whether a train row is the same source article or has the same text.
+
+    ``docs`` has idx, article_idx, clean_text and part. Each row has two keys,
+    and those of the train rows are made distinct first, so copies that fill a
+    large part of the corpus do not multiply.
+    """
+    keys = F.array(F.concat(F.lit("article "), F.col("article_idx").cast("string")), F.sha2("clean_text", 256))
+    keyed = docs.select("idx", "part", F.explode(keys).alias("key"))
+    seen = keyed.where("part = 'train'").select("key").distinct().withColumn("seen", F.lit(True))
+    tested = keyed.where("part = 'test'").join(seen, "key", "left")
+    return tested.groupBy("idx").agg(F.coalesce(F.bool_or("seen"), F.lit(False)).alias("leaked"))
+
+
 def split_discrepancy(balance: DataFrame, label: str = "publication") -> DataFrame:
     """(split, max_abs_diff) of train versus test class shares."""
     wide = balance.groupBy("split", label).agg(

@@ -488,3 +488,27 @@ WITH {SPLIT_CTES},
 SELECT 'imbalanced' AS set_name, arg_min(publication, (-n, publication)) AS majority, sum(n)::BIGINT AS n_test,
        max(n) / sum(n) AS baseline FROM c
 """
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of naive Bayes on test articles that also stand in the training part, and on the others."""
+    run = base_naive_bayes(spark, data_dir)
+    source = tables.distinct_articles(tables.articles(spark, data_dir).select("idx", "article_idx"))
+    leaked = split.leaked_rows(run.model.docs.join(source, "idx"))
+    right = F.col("predicted") == F.col("publication")
+    subset = F.explode(F.array(F.lit("all"), F.when(F.col("leaked"), "leaked").otherwise("clean"))).alias("subset")
+    found = run.predictions.join(leaked, "idx").select(right.cast("int").alias("right"), subset)
+    names = spark.range(3).select(F.element_at(F.array(*map(F.lit, ("all", "leaked", "clean"))), (F.col("id") + 1).cast("int")).alias("subset"))
+    return names.join(found, "subset", "left").groupBy("subset").agg(F.count("right").alias("n_test"), F.avg("right").alias("accuracy"))
+
+
+SPLIT_LEAKAGE_SQL = f"""
+WITH {SPLIT_CTES},{TOKENS_CTES},{NB_CTES},
+     x AS (SELECT sp.idx, sp.part, a.article_idx, {clean("a.article")} AS c FROM sp JOIN (SELECT DISTINCT idx, article_idx, article FROM articles) a USING (idx)),
+     l AS (SELECT idx, article_idx IN (SELECT article_idx FROM x WHERE part = 'train') OR c IN (SELECT c FROM x WHERE part = 'train') AS leaked
+           FROM x WHERE part = 'test'),
+     y AS (SELECT CAST(predicted = publication AS INTEGER) AS ok, leaked FROM np JOIN l USING (idx))
+SELECT 'all' AS subset, count(*) AS n_test, avg(ok) AS accuracy FROM y
+UNION ALL SELECT 'leaked', count(*), avg(ok) FROM y WHERE leaked
+UNION ALL SELECT 'clean', count(*), avg(ok) FROM y WHERE NOT leaked
+"""

@@ -57,3 +57,27 @@ def export_articles_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_ARTICLES_CSV_SQL = DISTINCT_ARTICLES
+
+
+def article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full history of every article under the correction feed."""
+    return ingest.article_versions(tables.articles(spark, data_dir), tables.revisions(spark, data_dir))
+
+
+ARTICLE_VERSIONS_SQL = f"""
+WITH a AS (SELECT DISTINCT idx, title, article, section, author FROM articles),
+     r AS (SELECT DISTINCT ON (revision_id) revision_id, idx, lower(trim(op)) AS op, revised_at, title, article, section, author
+           FROM article_revisions),
+     k AS (SELECT *, row_number() OVER (PARTITION BY idx ORDER BY revised_at, revision_id) AS v
+           FROM r WHERE op IN ('update', 'delete') AND idx IN (SELECT idx FROM a)),
+     g AS (SELECT k.idx, k.v, k.revised_at, k.op,
+                  arg_max(u.title, u.v) FILTER (WHERE u.title IS NOT NULL) AS t, arg_max(u.article, u.v) FILTER (WHERE u.article IS NOT NULL) AS b,
+                  arg_max(u.section, u.v) FILTER (WHERE u.section IS NOT NULL) AS s, arg_max(u.author, u.v) FILTER (WHERE u.author IS NOT NULL) AS w
+           FROM k LEFT JOIN k u ON u.idx = k.idx AND u.v <= k.v AND u.op = 'update' GROUP BY ALL)
+SELECT idx, 0 AS version, CAST(NULL AS TIMESTAMP) AS valid_from, (SELECT revised_at FROM k WHERE k.idx = a.idx AND v = 1) AS valid_to,
+       false AS is_deleted, title, article, section, author FROM a
+UNION ALL
+SELECT g.idx, CAST(g.v AS INTEGER), g.revised_at, n.revised_at, g.op = 'delete',
+       coalesce(g.t, a.title), coalesce(g.b, a.article), coalesce(g.s, a.section), coalesce(g.w, a.author)
+FROM g JOIN a USING (idx) LEFT JOIN k n ON n.idx = g.idx AND n.v = g.v + 1
+"""

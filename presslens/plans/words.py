@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.operators import lexicon
-from presslens.plans.sql_parts import DISTINCT_ARTICLES, clean, word_count
+from presslens.plans.sql_parts import DISTINCT_ARTICLES, clean, parsed, word_count
 from presslens.session import small_list
 from presslens.sources import tables
 
@@ -166,3 +166,48 @@ SELECT publication, count(*) AS n_articles, avg(n) AS mean_words, quantile_cont(
 FROM (SELECT publication, {word_count(clean("title"))} AS n FROM ({DISTINCT_ARTICLES}) WHERE publication IS NOT NULL)
 GROUP BY publication
 """
+
+
+def distinctive_words_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen words that set each outlet apart from all others."""
+    return lexicon.distinctive_words_per_source(tables.articles(spark, data_dir), stopword_list(spark, data_dir))
+
+
+DISTINCTIVE_WORDS_PER_SOURCE_SQL = f"""
+WITH {_TOKENS},
+     c AS (SELECT publication, term, count(*) AS n FROM k WHERE publication IS NOT NULL GROUP BY ALL),
+     z AS (SELECT publication, sum(n) AS here, (SELECT sum(n) FROM c) - sum(n) AS others FROM c GROUP BY publication),
+     e AS (SELECT term, sum(n) AS n_all FROM c GROUP BY term),
+     s AS (SELECT publication, term, n, CAST(n_all - n AS BIGINT) AS n_elsewhere,
+                  n / here * ln((n / here) / ((n_all - n + 1) / (others + 1))) AS score FROM c JOIN z USING (publication) JOIN e USING (term)),
+     r AS (SELECT publication, CAST(row_number() OVER (PARTITION BY publication ORDER BY score DESC, term) AS INTEGER) AS rank,
+                  term, n, n_elsewhere, score FROM s)
+SELECT * FROM r WHERE rank <= 15
+"""
+
+# First and last day of events whose coverage is compared with the year before.
+EVENTS = {"elections": ("2018-10-01", "2018-11-30"), "pandemic": ("2020-01-01", "2020-03-31")}
+
+
+def event_vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel outlet's most distinctive words during major events and a year earlier."""
+    panel = tables.label_set(spark, data_dir, "mention_panel")
+    return lexicon.event_vocabulary(tables.articles(spark, data_dir), panel, EVENTS, stopword_list(spark, data_dir))
+
+
+EVENT_VOCABULARY_REPORT_SQL = f"""
+WITH {_TOKENS},
+     v(event, back, lo, hi) AS (VALUES
+       ('elections', 0, DATE '2018-10-01', DATE '2018-11-30'), ('elections', 1, DATE '2017-10-01', DATE '2017-11-30'),
+       ('pandemic', 0, DATE '2020-01-01', DATE '2020-03-31'), ('pandemic', 1, DATE '2019-01-01', DATE '2019-03-31')),
+     w AS (SELECT v.event, v.back, d.idx FROM d JOIN v ON CAST({parsed("d.date")} AS DATE) BETWEEN v.lo AND v.hi
+           WHERE publication IN (SELECT publication FROM label_sets WHERE set_name = 'mention_panel')),
+     c AS (SELECT event, back, publication, term, count(*) AS n FROM k JOIN w USING (idx) GROUP BY ALL),
+     s AS (SELECT *, sum(n) OVER (PARTITION BY event, back, publication) AS here, sum(n) OVER (PARTITION BY event, back) AS total,
+                  sum(n) OVER (PARTITION BY event, back, term) AS n_all FROM c),
+     x AS (SELECT event, back, publication, term, n, n / here * ln((n / here) / ((n_all - n + 1) / (total - here + 1))) AS score FROM s),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY event, publication ORDER BY score DESC, term) AS INTEGER) AS rank FROM x WHERE back = 0)
+SELECT r.event, r.publication, r.rank, r.term, r.n, r.score, coalesce(b.n, 0) AS baseline_n, b.score AS baseline_score
+FROM r LEFT JOIN x b ON b.back = 1 AND b.event = r.event AND b.publication = r.publication AND b.term = r.term
+WHERE r.rank <= 15
+"""

@@ -7,7 +7,7 @@ input changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslens import schema
@@ -101,6 +101,41 @@ def merge_revisions(articles: DataFrame, revisions: DataFrame) -> tuple[DataFram
     )
 
 
+def article_versions(articles: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every state of every article: as delivered (version 0) and after each of its revisions.
+
+    Fields hold the last non-null value an update gave, else the delivered one.
+    A version holds from its revision to the next. Revisions of unknown articles
+    or with an unknown op are left out.
+    """
+    fields = ["title", "article", "section", "author"]
+    delivered = distinct_articles(articles.select("idx", *fields)).select(
+        "idx", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("bigint").alias("revision_id"),
+        F.lit("delivered").alias("op"), *fields,
+    )
+    revised = normalised_revisions(revisions).where(F.col("op").isin("update", "delete")).select(
+        "idx", F.col("revised_at").alias("valid_from"), "revision_id", "op",
+        *[F.when(F.col("op") == "update", F.col(f)).alias(f) for f in fields],
+    )
+    # The delivered state has no time and so sorts first.
+    in_time = Window.partitionBy("idx").orderBy("valid_from", "revision_id")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        delivered.unionByName(revised)
+        .select(
+            "idx",
+            (F.row_number().over(in_time) - 1).alias("version"),
+            "valid_from",
+            F.lead("valid_from").over(in_time).alias("valid_to"),
+            (F.col("op") == "delete").alias("is_deleted"),
+            *[F.last(f, ignorenulls=True).over(so_far).alias(f) for f in fields],
+            F.first("op").over(so_far).alias("_first_op"),
+        )
+        .where("_first_op = 'delivered'")
+        .drop("_first_op")
+    )
+
+
 def apply_revisions(articles: DataFrame, revisions: DataFrame, table_dir: str) -> DataFrame:
     """Merge a correction feed into the article table ``table_dir``/articles in place.
 
