@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslens.session import checkpoint
+
 
 def confusion(pred: DataFrame, classes: list[str], label: str = "publication") -> DataFrame:
     """(label, predicted, n) over the full class grid, zeros kept."""
@@ -38,7 +40,7 @@ def per_class(conf: DataFrame, label: str = "publication") -> DataFrame:
 
 def class_report(conf: DataFrame, label: str = "publication") -> DataFrame:
     """(label, precision, recall, f1, support) per class plus accuracy, macro and weighted averages."""
-    pc = per_class(conf, label).cache()
+    pc = checkpoint(per_class(conf, label))
     total = pc.agg(F.sum("support").alias("t"), F.sum("tp").alias("c")).first()
     n, correct = int(total["t"] or 0), int(total["c"] or 0)
     acc = correct / n if n else 0.0

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from presslens.session import bounded_broadcast
 
 
-def priors(train_docs: DataFrame, label: str = "publication") -> DataFrame:
-    """(label, n_docs, log_prior) with log_prior = ln(n_docs / N)."""
-    counts = train_docs.groupBy(label).agg(F.count(F.lit(1)).alias("n_docs"))
-    return counts.withColumn("log_prior", F.log(F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy())))
+def priors(train_docs: DataFrame, label: str = "publication", weight: str | None = None) -> DataFrame:
+    """(label, n_docs, log_prior) with log_prior = ln(n_docs / N), or the same share of the summed ``weight``."""
+    mass = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = train_docs.groupBy(label).agg(F.count(F.lit(1)).alias("n_docs"), mass.alias("_mass"))
+    share = F.col("_mass") / F.sum("_mass").over(Window.partitionBy())
+    return counts.select(label, "n_docs", F.log(share).alias("log_prior"))
 
 
 def class_term_sums(train_weights: DataFrame, train_docs: DataFrame, label: str = "publication") -> DataFrame:

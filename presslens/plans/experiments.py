@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslens import schema
-from presslens.operators import evaluate, linear, mentions, split, tuning
+from presslens.operators import evaluate, linear, mentions, naive_bayes, split, tuning
 from presslens.operators.features import features_terms_column
+from presslens.operators.imbalance import REMEDIES, remedy_rows
 from presslens.operators.pca import principal_components, project
 from presslens.plans import classification as cl
 from presslens.plans import mentions as mention_plans
@@ -322,3 +323,31 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
         cum += float(r)
         rows.append((i + 1, float(r), cum))
     return spark.createDataFrame(rows, "component int, ratio double, cumulative double")
+
+
+def imbalance_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes scores per outlet when small outlets are helped by sampling or class weights.
+
+    The split, the vocabulary and the weights of terms stay the same; a remedy
+    only changes how much each training row counts.
+    """
+    m, classes = cl.text_model(spark, data_dir), _set_classes(spark, data_dir)
+    weights = checkpoint(m.weights)
+    test_docs = m.docs.where(F.col("part") == "test").select("idx", "publication")
+    used = checkpoint(remedy_rows(m.docs.where(F.col("part") == "train").select("idx", "publication"), schema.SEED))
+    reports = []
+    for remedy in REMEDIES:
+        rows = used.where(F.col("remedy") == remedy).select("idx", "publication", "repeats", "fit_weight")
+        prior = naive_bayes.priors(rows, weight="fit_weight")
+        weighted = weights.join(rows.select("idx", "fit_weight"), "idx").withColumn("weight", F.col("weight") * F.col("fit_weight"))
+        sums = naive_bayes.class_term_sums(weighted, rows)
+        loglik = naive_bayes.log_likelihoods(sums, m.vocab, small_list(prior, "publication"), 1.0)
+        predicted = naive_bayes.predict(m.part(weights, "test"), test_docs, prior, loglik)
+        scores = evaluate.per_class(evaluate.confusion(predicted, classes)).withColumnRenamed("cls", "publication")
+        sizes = rows.groupBy("publication").agg(F.sum("repeats").alias("n_train"))
+        reports.append(
+            scores.join(sizes, "publication", "left").select(
+                F.lit(remedy).alias("remedy"), "publication", F.coalesce("n_train", F.lit(0)).alias("n_train"), "precision", "recall", "f1"
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
