@@ -184,11 +184,11 @@ def event_vocabulary(
 def top_bigrams_per_source(articles: DataFrame, stop: list[str], n_top: int = 15) -> DataFrame:
     """(publication, rank, term, n): most frequent pairs of neighbouring counted words of each outlet."""
     rows = cleaned_articles(articles).where(F.col("publication").isNotNull())
-    tokens = rows.select("publication", words(F.col("clean_text")).alias("_words")).select(
-        "publication", "_words", F.array_distinct(counted_words(F.array_join("_words", " "), stop)).alias("_counted")
-    )
-    marked = tokens.select("publication", F.transform("_words", lambda w: F.when(F.array_contains("_counted", w), w)).alias("_words"))
-    pairs = F.transform("_words", lambda w, i: F.concat(w, F.lit(" "), F.get("_words", i + 1)))
+    # Lambdas name no other column: Spark would work that column out again for every word.
+    counted = F.transform(words(F.col("clean_text")), lambda w: F.when((F.length(w) >= 3) & ~w.isin(stop), w))
+    marked = rows.select("publication", counted.alias("_words"))
+    following = F.slice("_words", 2, F.size("_words"))
+    pairs = F.zip_with("_words", following, lambda a, b: F.concat(a, F.lit(" "), b))
     counts = marked.select("publication", F.explode(pairs).alias("term")).where(F.col("term").isNotNull())
     counts = counts.groupBy("publication", "term").agg(F.count(F.lit(1)).alias("n"))
     return top_terms(counts, ["publication"], n_top).select("publication", "rank", "term", "n")
