@@ -3,27 +3,35 @@
 The element trees of a host's pages are aligned by simple tree matching into
 one tree, the wrapper. Each text block then sits in a slot of the wrapper, and
 counting over all pages of the host shows what a slot holds: text that stays
-the same from page to page is template, text that varies is content. Elements
-whose tag, role or class says menu, footer, advert, comment and the like are
-never content, and a page with an article element has its content there.
+the same from page to page is template, text that varies is content.
+
+A tag, role or class that says menu, footer, advert, comment and the like is
+evidence against an element. It is left out, unless on most pages that have it
+it holds most of the text that varies. Likewise an article element that holds
+most of what is left is the whole content, and teaser cards are not.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.llm.common import read_table, settle
 
-# A block is template if this many distinct pages of the host, and this share of them, have it in its slot.
+# A block is template if this many pages of the host that are not near copies, and this share of them, have it in its slot.
 MIN_PAGES = 20
 MIN_SHARE = 0.6
+# Pages of a host with fewer pages than this are compared in pairs to find near copies. These share
+# over SAME_TITLE of their text under one title, or over OTHER_TITLE of it under two.
+PAIRED_PAGES = 20
+SAME_TITLE, OTHER_TITLE = 0.5, 0.9
 # Elements nested deeper count as children of the element at this depth in the tree (their text is kept).
 MAX_DEPTH = 60
 PARTS = 64
@@ -32,12 +40,12 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
-HIDDEN = set(
-    "head script style template noscript nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split()
-)
-HIDDEN_ROLES = set("navigation banner complementary contentinfo search dialog alert".split())
-# Words in a class or id that mark an element as something other than the article.
-HIDDEN_NAMES = set(
+# Elements that show no text of their own.
+HIDDEN = set("head title script style template noscript button select textarea iframe object svg canvas audio video".split())
+# Tags, roles and words in a class or id that mark an element as something other than the article.
+ASIDE_TAGS = set("nav footer aside form dialog menu".split())
+ASIDE_ROLES = set("navigation banner complementary contentinfo search dialog alert".split())
+ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation "
     "breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice notices newsletter subscribe "
     "subscription comment comments respond disqus share sharing social related popup modal login signup widget".split()
@@ -53,25 +61,31 @@ IMPLIED_ENDS = [
 
 
 class PageTree(HTMLParser):
-    """Text blocks of a page and its element tree, in which equal siblings are one node."""
+    """Text blocks of a page and its element tree, in which equal siblings are one node.
+
+    Labels of elements marked as something other than the article start with "!".
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root: dict = {"label": "", "children": {}}
         # Open elements: tag, node, whether hidden, whether inside an article.
         self.open: list[tuple[str, dict, bool, bool]] = [("", self.root, False, False)]
-        self.text: list[str] = []
+        self.text: list[tuple[dict, bool, str]] = []
         self.blocks: list[tuple[dict, str, bool]] = []
         self.feed(html)
         self.close()
         self.end_block()
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
+        """Ends a block; marked elements inside its sentences become blocks after it."""
+        runs: dict[int, tuple[dict, bool, list[str]]] = {}
+        for node, inside, data in self.text:
+            runs.setdefault(id(node), (node, inside, []))[2].append(data)
         self.text = []
-        if text:
-            _, node, _, inside = self.open[-1]
-            self.blocks.append((node, text, inside))
+        for node, inside, data in runs.values():
+            if text := " ".join("".join(data).split()):
+                self.blocks.append((node, text, inside))
 
     def close_to(self, at: int) -> None:
         self.end_block()
@@ -87,7 +101,7 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.handle_data(" ")
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -95,10 +109,12 @@ class PageTree(HTMLParser):
         named = dict(attrs)
         names = re.findall(r"[a-z]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower())
         _, parent, hidden, inside = self.open[-1]
-        shut = tag in HIDDEN or named.get("role") in HIDDEN_ROLES or "hidden" in named or not HIDDEN_NAMES.isdisjoint(names)
-        shut = shut or (not inside and (tag == "header" or not HEADER_NAMES.isdisjoint(names)))
-        shut = shut and tag not in ("html", "body", "main")
-        if tag in INLINE and not shut:
+        shut = tag in HIDDEN or "hidden" in named
+        aside = tag in ASIDE_TAGS or named.get("role") in ASIDE_ROLES or not ASIDE_NAMES.isdisjoint(names)
+        aside = aside or (not inside and (tag == "header" or not HEADER_NAMES.isdisjoint(names)))
+        if tag in ("html", "body", "main"):
+            shut = aside = False
+        if tag in INLINE and not (shut or aside):
             return
         if tag not in INLINE:
             self.end_block()
@@ -108,10 +124,10 @@ class PageTree(HTMLParser):
                 if tag in starts and (at := self.nearest(ended, stop)):
                     self.close_to(at)
             _, parent, hidden, inside = self.open[-1]
-        label = ".".join([tag, *sorted(set(names))])
-        if len(self.open) < MAX_DEPTH:
+        label = "!" * aside + ".".join([tag, *sorted(set(names))])
+        if len(self.open) < MAX_DEPTH or (aside and not parent["label"].startswith("!")):
             parent = parent["children"].setdefault(label, {"label": label, "children": {}})
-        self.open.append((tag, parent, hidden or shut, inside or (tag in ("article", "main") and not (hidden or shut))))
+        self.open.append((tag, parent, hidden or shut, inside or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -125,12 +141,13 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
-            self.text.append(data)
+        _, node, hidden, inside = self.open[-1]
+        if not hidden:
+            self.text.append((node, inside, data))
 
 
 def parse_page(html: str | None) -> dict:
-    """The tree of a page as a JSON string and its candidate blocks as (node, text)."""
+    """The tree of a page as a JSON string and its blocks as (node, text, whether in an article)."""
     page = PageTree(html or "")
     numbers: dict[int, int] = {}
 
@@ -139,8 +156,7 @@ def parse_page(html: str | None) -> dict:
         return [node["label"], [plain(c) for c in node["children"].values()]]
 
     shape = json.dumps(plain(page.root), separators=(",", ":"), ensure_ascii=False)
-    inside = any(i for _, _, i in page.blocks)
-    return {"shape": shape, "blocks": [{"node": numbers[id(n)], "text": t} for n, t, i in page.blocks if i or not inside]}
+    return {"shape": shape, "blocks": [{"node": numbers[id(n)], "text": t, "inside": i} for n, t, i in page.blocks]}
 
 
 def align(a: list, b: list, known: dict) -> tuple[int, list]:
@@ -201,6 +217,37 @@ def slots(shape: list, wrapper: list) -> list[int]:
     return found
 
 
+def asides(shape: list) -> list[dict]:
+    """The first and last node in each marked element of a page's tree, numbered from the top."""
+    found: list[dict] = []
+
+    def walk(node: list, first: int) -> int:
+        last = first
+        for c in node[1]:
+            last = walk(c, last + 1)
+        if node[0].startswith("!"):
+            found.append({"first": first, "last": last})
+        return last
+
+    walk(shape, 0)
+    return found
+
+
+def unlike(pages: list[dict]) -> list[int]:
+    """Places of the pages (title, blocks) that are no near copy of one before them."""
+    kept: list[tuple[int, int, dict[int, int]]] = []
+    for at, page in enumerate(pages):
+        texts = {b["text"]: b["size"] for b in page["blocks"]}
+        for _, title, others in kept:
+            shared = 2 * sum(size for text, size in texts.items() if text in others)
+            limit = SAME_TITLE if title == page["title"] else OTHER_TITLE
+            if shared > limit * (sum(texts.values()) + sum(others.values())):
+                break
+        else:
+            kept.append((at, page["title"], texts))
+    return [at for at, _, _ in kept]
+
+
 def merge_shapes(shapes: pd.DataFrame) -> pd.DataFrame:
     """One row (host, part, shape) with the merged tree of all rows."""
     trees = map(json.loads, sorted(shapes["shape"]))
@@ -212,7 +259,7 @@ def merge_shapes(shapes: pd.DataFrame) -> pd.DataFrame:
 
 
 def host_slots(shapes: DataFrame) -> DataFrame:
-    """(host, shape, slots) for the distinct shapes (host, shape) of each host.
+    """(host, shape, slots, asides) for the distinct shapes (host, shape) of each host.
 
     Shapes are merged in PARTS parts per host and the results once more, so a
     host with very many shapes is spread over tasks.
@@ -222,12 +269,50 @@ def host_slots(shapes: DataFrame) -> DataFrame:
     merged = parts.groupBy("host", "part").applyInPandas(merge_shapes, form)
     wrappers = merged.groupBy("host").applyInPandas(merge_shapes, form).select("host", F.col("shape").alias("wrapper"))
 
-    @F.arrow_udf("array<int>")
+    kind = pa.struct([("slots", pa.list_(pa.int32())), ("asides", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))])
+
+    @F.arrow_udf("struct<slots:array<int>,asides:array<struct<first:int,last:int>>>")
     def place(shape: pa.Array, wrapper: pa.Array) -> pa.Array:
-        pairs = zip(shape.to_pylist(), wrapper.to_pylist())
-        return pa.array([slots(json.loads(s), json.loads(w)) for s, w in pairs], pa.list_(pa.int32()))
+        pairs = ((json.loads(s), json.loads(w)) for s, w in zip(shape.to_pylist(), wrapper.to_pylist()))
+        return pa.array(({"slots": slots(s, w), "asides": asides(s)} for s, w in pairs), kind)
+
+    return shapes.join(wrappers, "host").select("host", "shape", place("shape", "wrapper").alias("at")).select("host", "shape", "at.*")
+
+
+def separate_pages(read: DataFrame) -> DataFrame:
+    """(host, shape, blocks) of the pages of each host, near copies once.
+
+    Blocks are (node, text hash, size). Pages with the same title and longest
+    block are one page; on hosts with few pages all pairs are compared as well.
+    """
+    hashed = F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), F.xxhash64(b["text"]).alias("text"), F.length(b["text"]).alias("size")))
+    pages = read.where(F.size("blocks") > 0).select("host", "title", "shape", hashed.alias("blocks"))
+    longest = F.array_max(F.transform("blocks", lambda b: F.struct(b["size"], b["text"])))
+    pages = pages.groupBy("host", "title", longest.alias("longest")).agg(F.min(F.struct("shape", "blocks")).alias("page"))
+    pages = settle(pages.select("host", "title", "page.*"), "distinct-pages")
+
+    @F.arrow_udf("array<int>")
+    def separate(groups: pa.Array) -> pa.Array:
+        return pa.array((unlike(g.as_py()) for g in groups), pa.list_(pa.int32()))
+
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    many = pages.join(sizes.where(F.col("n") >= PAIRED_PAGES), "host").select("host", "shape", "blocks")
+    few = (
+        pages.join(sizes.where(F.col("n") < PAIRED_PAGES), "host")
+        .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("title", "blocks", "shape"))).alias("pages"))
+        .withColumn("kept", separate(F.transform("pages", lambda p: F.struct(p["title"].alias("title"), p["blocks"].alias("blocks")))))
+        .select("host", F.explode(F.transform("kept", lambda i: F.get("pages", i))).alias("page"))
+    )
+    return settle(many.union(few.select("host", "page.shape", "page.blocks")), "separate-pages")
+
+
+def size_of(blocks: Column, size: Callable[[Column], Column]) -> Column:
+    """Characters in an array of blocks."""
+    return F.aggregate(blocks, F.lit(0), lambda total, b: total + size(b))
 
-    return shapes.join(wrappers, "host").select("host", "shape", place("shape", "wrapper").alias("slots"))
+
+def within(block: Column, aside: Column) -> Column:
+    return block["node"].between(aside["first"], aside["last"])
 
 
 def extract_text(
@@ -242,27 +327,27 @@ def extract_text(
 
     Returns page_id, url and text. Blocks are joined by line feeds in page
     order; white space inside a block is one space. Null or empty html gives
-    an empty text. Pages without a host form one host. Copies of a page count
-    once when templates are found, so repeated pages keep their text.
+    an empty text. Pages without a host form one host. Near copies of a page
+    count once when templates are found, so repeated pages keep their text.
     """
-    kind = pa.struct([("shape", pa.string()), ("blocks", pa.list_(pa.struct([("node", pa.int32()), ("text", pa.string())])))])
+    kind = pa.struct([("shape", pa.string()), ("blocks", pa.list_(pa.struct([("node", pa.int32()), ("text", pa.string()), ("inside", pa.bool_())])))])
 
-    @F.arrow_udf("struct<shape:string,blocks:array<struct<node:int,text:string>>>")
+    @F.arrow_udf("struct<shape:string,blocks:array<struct<node:int,text:string,inside:boolean>>>")
     def parsed(html: pa.Array) -> pa.Array:
         return pa.array((parse_page(h.as_py()) for h in html), kind)
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url_col}`"), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#:]*)", 1))
+    title = F.xxhash64(F.regexp_extract(F.coalesce(F.col(f"`{html_col}`"), F.lit("")), r"(?i)<title[^>]*>([^<]*)", 1))
     read = settle(
-        pages.select(F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), host.alias("host"), parsed(f"`{html_col}`").alias("page"))
-        .select("page_id", "url", "host", "page.shape", "page.blocks"),
+        pages.select(
+            F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), host.alias("host"), title.alias("title"), parsed(f"`{html_col}`").alias("page")
+        ).select("page_id", "url", "host", "title", "page.shape", "page.blocks"),
         "parsed-pages",
     )
-    hashed = F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), F.xxhash64(b["text"]).alias("text")))
-    distinct = read.select("host", "shape", hashed.alias("blocks")).groupBy("host", "shape", "blocks").agg(F.lit(1).alias("one"))
-    distinct = settle(distinct.select("host", "shape", "blocks"), "distinct-pages")
-    places = settle(host_slots(distinct.select("host", "shape").distinct()), "page-slots")
-    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where(F.col("n_pages") >= min_pages)
-    filled = distinct.join(places, ["host", "shape"]).select(
+    places = settle(host_slots(read.select("host", "shape").distinct()), "page-slots")
+    separate = separate_pages(read)
+    sizes = separate.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where(F.col("n_pages") >= min_pages)
+    filled = separate.join(places, ["host", "shape"]).select(
         "host",
         F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(F.get("slots", b["node"]).alias("slot"), b["text"].alias("text"))))).alias("at"),
     )
@@ -271,14 +356,35 @@ def extract_text(
         .join(sizes, "host").where(F.col("n") >= min_share * F.col("n_pages"))
         .groupBy("host").agg(F.collect_list("at").alias("template"))
     )
-    template = settle(places.join(template, "host"), "page-templates")
-    content = F.filter(
-        "blocks",
-        lambda b: ~F.coalesce(
-            F.array_contains("template", F.struct(F.get("slots", b["node"]).alias("slot"), F.xxhash64(b["text"]).alias("text"))), F.lit(False)
-        ),
+    template = settle(template, "page-templates")
+
+    def varying(text: Callable[[Column], Column]) -> Column:
+        """The blocks that are not template; ``text`` gives the hash of a block's text."""
+        same = lambda b: F.array_contains("template", F.struct(F.get("slots", b["node"]).alias("slot"), text(b).alias("text")))
+        return F.when(F.col("template").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda b: ~same(b)))
+
+    # Marked elements that hold most of the varying text on most pages that have them.
+    judged = separate.join(places, ["host", "shape"]).join(template, "host", "left").withColumn("blocks", varying(lambda b: b["text"]))
+    held = F.transform(
+        "asides",
+        lambda a: F.struct(F.get("slots", a["first"]).alias("slot"), size_of(F.filter("blocks", lambda b: within(b, a)), lambda b: b["size"]).alias("size")),
+    )
+    main = (
+        judged.select("host", size_of(F.col("blocks"), lambda b: b["size"]).alias("total"), F.explode(held).alias("aside")).where("aside.size > 0")
+        .groupBy("host", "aside.slot").agg(F.avg((2 * F.col("aside.size") > F.col("total")).cast("int")).alias("share")).where("share > 0.5")
+        .groupBy("host").agg(F.collect_list("slot").alias("main"))
+    )
+    main = settle(main, "main-elements")
+    left_out = F.filter("asides", lambda a: ~F.coalesce(F.array_contains("main", F.get("slots", a["first"])), F.lit(False)))
+    rules = places.join(template, "host", "left").join(main, "host", "left").select("host", "shape", "slots", "template", left_out.alias("asides"))
+    rules = settle(rules, "page-rules")
+    shown = read.join(rules, ["host", "shape"], "left").select(
+        "page_id", "url", F.filter(varying(lambda b: F.xxhash64(b["text"])), lambda b: ~F.exists("asides", lambda a: within(b, a))).alias("blocks")
     )
-    return read.join(template, ["host", "shape"], "left").select("page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n").alias("text"))
+    article = F.filter("blocks", lambda b: b["inside"])
+    length = lambda b: F.length(b["text"])
+    content = F.when(2 * size_of(article, length) > size_of(F.col("blocks"), length), article).otherwise(F.col("blocks"))
+    return shown.select("page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

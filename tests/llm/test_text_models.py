@@ -102,6 +102,28 @@ def test_text_that_stays_the_same_across_a_host_is_template(spark):
     assert got[33].startswith("Welcome") and got[50].endswith("Read more")
 
 
+def test_class_words_and_cards_do_not_hide_the_main_text(spark):
+    # Made-up pages whose main text stands in elements with class words of side matter.
+    def body(i):
+        card = f"<article><h2>{invented(i + 500, 4)}</h2></article>"
+        side = f'<div class="sidebar">{invented(i + 600, 5)}</div>'
+        return {
+            "wrapped.example": f'<div class="content has-sidebar"><p>{invented(i, 40)}</p>{side}</div>',
+            "tagged.example": f'<article class="post tag-social"><p>{invented(i, 40)}</p>{side}</article>',
+            "form.example": f"<form><p>{invented(i, 40)}</p>{side}</form>",
+            "cards.example": f"<div><p>{invented(i, 40)}</p></div>{card}",
+            "inline.example": f'<p>{invented(i, 40)} <a class="share">Share {i}</a> end</p>',
+        }
+
+    rows = [(f"{host}/{i}", f"https://{host}/{i}", html) for n in range(3) for i in [n + 1] for host, html in body(i).items()]
+    rows += [("alone", "https://alone.example/", body(9)["wrapped.example"])]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    for host in ("wrapped", "tagged", "form"):
+        assert [got[f"{host}.example/{i}"] for i in (1, 2, 3)] == [invented(i, 40) for i in (1, 2, 3)]
+    assert got["alone"] == invented(9, 40)
+    assert got["cards.example/2"].startswith(invented(2, 40)) and got["inline.example/2"] == f"{invented(2, 40)} end"
+
+
 def test_classifier_learns_from_the_training_part_only(spark, odd_docs, no_docs):
     # Made-up junk: good texts with symbols after many words.
     good = [(i, invented(i, 40 + i % 50), 1) for i in range(600)]
