@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from presslens.llm.common import read_table, settle
 
 # A block is template if this many pages of the host that are not near copies, and this share of them, have it in its slot.
-MIN_PAGES = 20
+MIN_PAGES = 2
 MIN_SHARE = 0.6
 # Pages of a host with fewer pages than this are compared in pairs to find near copies. These share
 # over SAME_TITLE of their text under one title, or over OTHER_TITLE of it under two.

@@ -99,7 +99,8 @@ def test_text_that_stays_the_same_across_a_host_is_template(spark):
     pages += [(i, "https://copies.example/", page(99, "copies.example")[2]) for i in range(40, 80)]
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert got[3] == invented(3, 30) and got[4] == f"{invented(4, 3)}\n{invented(4, 30)}"
-    assert got[33].startswith("Welcome") and got[50].endswith("Read more")
+    assert got[33] == f"{invented(33, 30)}" and got[34] == f"{invented(34, 3)}\n{invented(34, 30)}"
+    assert got[50].endswith("Read more")
 
 
 def test_class_words_and_cards_do_not_hide_the_main_text(spark):
@@ -124,6 +125,17 @@ def test_class_words_and_cards_do_not_hide_the_main_text(spark):
     assert got["cards.example/2"].startswith(invented(2, 40)) and got["inline.example/2"] == f"{invented(2, 40)} end"
 
 
+def test_two_pages_show_the_template_and_near_copies_do_not(spark):
+    def page(i, note=""):
+        return f"<title>{i}</title><div>Our menu</div><p>{invented(i, 30)}</p><p>{invented(i + 50, 30)}</p><div>{note}</div><div>All rights</div>"
+
+    rows = [(1, "https://two.example/1", page(1)), (2, "https://two.example/2", page(2))]
+    rows += [(3, "https://near.example/1", page(3, "Monday")), (4, "https://near.example/2", page(3, "Tuesday"))]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got[1] == f"{invented(1, 30)}\n{invented(51, 30)}" and got[2] == f"{invented(2, 30)}\n{invented(52, 30)}"
+    assert invented(3, 30) in got[3] and invented(53, 30) in got[4]
+
+
 def test_classifier_learns_from_the_training_part_only(spark, odd_docs, no_docs):
     # Made-up junk: good texts with symbols after many words.
     good = [(i, invented(i, 40 + i % 50), 1) for i in range(600)]
