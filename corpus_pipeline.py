@@ -29,13 +29,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources meet their target weights."""
-    return mixing.mix(docs)
+    """Documents repeated or left out so that sources meet their target weights; ``copy`` numbers the repeats."""
+    return mixing.mix(docs, copy_col="copy")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document. The workers still hold what earlier stages left, so they remember fewer words."""
-    return piece_dropout.encode(docs, piece_dropout.model_file(), cache_words=300_000)
+    """Token ids of each document, other ones for each copy. The workers still hold what earlier stages left, so they remember fewer words."""
+    return piece_dropout.encode(docs, piece_dropout.model_file(), cache_words=300_000, copy_col="copy")
 
 
 STAGES = [

@@ -52,11 +52,12 @@ def row_keys(id_col: str, text_col: str) -> list[Column]:
     ]
 
 
-def take_rows(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def take_rows(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text", copy_col: str | None = None) -> DataFrame:
     """The rows of ``docs`` that ``plan`` names, each repeated ``copies`` times.
 
     ``plan`` has one row (key_a, key_b, copies) for each distinct (id, text).
-    Rows of ``docs`` equal in both count as one row. All columns are kept.
+    Rows of ``docs`` equal in both count as one row. All columns are kept,
+    and ``copy_col`` names a further one that numbers the copies from 1.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *row_keys(id_col, text_col))
     same = Window.partitionBy("key_a", "key_b").orderBy("key_a")
@@ -66,4 +67,4 @@ def take_rows(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col
         .where("nth = 1")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     )
-    return taken.select("row.*")
+    return taken.select("row.*", *[F.col("copy").alias(copy_col)] if copy_col else [])

@@ -172,11 +172,14 @@ def plan_mix(
     )
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each document as often as ``plan_mix`` takes it, with all its columns."""
+def mix(docs: DataFrame, copy_col: str | None = None, **options) -> DataFrame:
+    """The mixed corpus: each document as often as ``plan_mix`` takes it, with all its columns.
+
+    ``copy_col`` names a further column that numbers the copies of a document.
+    """
     plan = plan_mix(docs, **options).groupBy("key_a", "key_b").agg(F.sum("copies").alias("copies"))
     names = {k: v for k, v in options.items() if k in ("id_col", "text_col")}
-    return take_rows(docs, plan, **names)
+    return take_rows(docs, plan, copy_col=copy_col, **names)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """SentencePiece BPE with seeded merge-dropout, and its exact inverse.
 
-Merges are taken from an agenda, best score first. Each candidate merge is
-skipped if a hash of (seed, variant of the document, word, place, piece) falls
-under the dropout rate. So a text gets another segmentation with each seed,
-reruns give the same one, and every segmentation decodes to the text.
+Merges are taken from an agenda, best score first, and each is skipped with the
+dropout rate. A hash of (seed, document, copy, place of the word) decides, so
+every occurrence of a word is cut on its own, a text gets another segmentation
+with each seed, reruns give the same one, and every one decodes to the text.
 
-A document has one of a few variants, so a worker can remember the pieces of
-a word in a variant instead of merging them anew for each document.
+The pieces of a word depend only on which of its merges are skipped. A worker
+remembers them by that, and draws the distance to the next skipped merge.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ import re
 import uuid
 from array import array
 from heapq import heapify, heappop, heappush
-from operator import add
-from zlib import crc32
+from math import log
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,7 @@ from presslens.llm.common import read_table
 
 DROPOUT = 0.1
 SEED = 17
-N_VARIANTS = 4
-# Units a worker remembers per variant before it starts afresh, which bounds its memory.
+# Units a worker remembers, and as many with skipped merges, before it starts afresh, which bounds its memory.
 CACHE_WORDS = 900_000
 # No piece crosses these units: spaces start a word, and a line feed has no merges.
 UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
@@ -65,28 +64,31 @@ class PieceCoder:
         # Marks that no piece has after a letter: words are segmented apart from them.
         joined = {b for text in self.ids for a, b in zip(text, text[1:]) if a.isalpha()}
         self.marks = "".join(c for c in ".,;:!?$%&*#" if c not in joined)
-        self.limit, self.seed = int(dropout * 2**16), seed
+        self.seed = seed
+        # Factor from the logarithm of a random number to the merges done before one is skipped; None skips none.
+        self.scale = None if dropout <= 0 else 1 / log(1 - dropout) if dropout < 1 else 0.0
         self.cache_words = cache_words
-        self.caches: dict[int, dict[str, bytes]] = {}
+        self.whole: dict[str, tuple[bytes, int]] = {}
+        self.skipped: dict[tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
 
-    def segment(self, unit: str, key: int) -> list[int]:
-        """Piece ids of one unit; ``key`` decides which merges are skipped.
+    def segment(self, unit: str, skips: tuple[int, ...] = ()) -> tuple[bytes, int]:
+        """Piece ids of one unit as 32-bit integers, and its number of merges, of which ``skips`` are left out.
 
         A symbol is known by its first character; ``end`` gives the character
         after it, and ``before`` the symbol on its left.
         """
-        rank_of, limit, n = self.ranks.get, self.limit, len(unit)
+        rank_of, n, step = self.ranks.get, len(unit), -1
         end, before = list(range(1, n + 1)), list(range(-1, n))
 
         def offer(left: int, stop: int) -> None:
             rank = rank_of(unit[left:stop])
-            if rank is not None and ((key + rank * 0x9E3779B1 + left * 0x85EBCA6B) * 0x2C1B3C6D >> 16) & 0xFFFF >= limit:
+            if rank is not None:
                 heappush(agenda, (rank, left, stop))
 
         agenda = [
             (rank, i, i + 2)
             for i, rank in enumerate(map(rank_of, map(add, unit, unit[1:])))
-            if rank is not None and ((key + rank * 0x9E3779B1 + i * 0x85EBCA6B) * 0x2C1B3C6D >> 16) & 0xFFFF >= limit
+            if rank is not None
         ]
         heapify(agenda)
         while agenda:
@@ -94,6 +96,9 @@ class PieceCoder:
             right = end[left]
             if not right or right >= n or end[right] != stop:
                 continue
+            step += 1
+            if step in skips:
+                continue
             end[left], end[right] = stop, 0
             if stop < n:
                 before[stop] = left
@@ -107,29 +112,77 @@ class PieceCoder:
             found = self.ids.get(piece)
             out += [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
             at = end[at]
-        return out
+        return array("i", out).tobytes(), step + 1
 
-    def unit_ids(self, unit: str, variant: int, cache: dict[str, bytes]) -> bytes:
-        """Piece ids of a unit that is not in the cache, as 32-bit integers."""
+    def parts(self, unit: str) -> tuple[str, str]:
+        """A unit and the marks at its end, which are segmented apart."""
         word = unit.rstrip(self.marks)
-        if word != unit and word[-1:].isalpha():
-            marks = unit[len(word) :]
-            return (cache.get(word) or self.unit_ids(word, variant, cache)) + (cache.get(marks) or self.unit_ids(marks, variant, cache))
-        key = crc32(unit.encode(), (self.seed * 1_000_003 + variant) & 0xFFFFFFFF)
-        ids = array("i", self.segment(unit, key)).tobytes()
+        return (word, unit[len(word) :]) if word != unit and word[-1:].isalpha() else (unit, "")
+
+    def learn(self, unit: str) -> tuple[bytes, int]:
+        """Piece ids and number of merges of a unit that is not remembered."""
+        word, marks = self.parts(unit)
+        if marks:
+            (a, n), (b, m) = self.whole.get(word) or self.learn(word), self.whole.get(marks) or self.learn(marks)
+            return a + b, n + m
+        found = self.segment(unit)
         if len(unit) <= 64:
-            if len(cache) >= self.cache_words:
-                cache.clear()
-            cache[unit] = ids
-        return ids
+            if len(self.whole) >= self.cache_words:
+                self.whole.clear()
+            self.whole[unit] = found
+        return found
+
+    def skip(self, unit: str, at: int, state: int) -> bytes:
+        """Piece ids of a unit whose merge ``at`` is the first one skipped; ``state`` decides on those after it."""
+
+        def gap() -> int:
+            nonlocal state
+            state = (state * 6364136223846793005 + 1442695040888963407) & 0xFFFFFFFFFFFFFFFF
+            return int(log(((state >> 11) + 1) / 2**53) * self.scale)
+
+        out = b""
+        for part in self.parts(unit):
+            if not part:
+                continue
+            ids, n = self.whole.get(part) or self.learn(part)
+            if at >= n:
+                at -= n
+                out += ids
+                continue
+            skips: tuple[int, ...] = ()
+            while at < n:
+                skips += (at,)
+                found = self.skipped.get((part, skips))
+                if found is None:
+                    found = self.segment(part, skips)
+                    if len(part) <= 64:
+                        if len(self.skipped) >= self.cache_words:
+                            self.skipped.clear()
+                        self.skipped[part, skips] = found
+                ids, n = found
+                at += 1 + gap()
+            at -= n
+            out += ids
+        return out
 
-    def encode(self, text: str | None, variant: int = 0) -> np.ndarray:
-        """Piece ids of a text, which gets a leading space first, as the library does."""
+    def encode(self, text: str | None, key: int = 0) -> np.ndarray:
+        """Piece ids of a text, which gets a leading space first, as the library does. ``key`` tells documents apart."""
         if not text:
             return np.empty(0, np.int32)
-        cache = self.caches.setdefault(variant, {})
-        parts = [cache.get(unit) or self.unit_ids(unit, variant, cache) for unit in UNIT.findall(" " + text)]
-        return np.frombuffer(b"".join(parts), np.int32)
+        units = UNIT.findall(" " + text)
+        known = [self.whole.get(unit) or self.learn(unit) for unit in units]
+        ids = list(map(itemgetter(0), known))
+        if self.scale is not None:
+            start = (key + self.seed * 0xD1342543DE82EF95) & 0xFFFFFFFFFFFFFFFF
+            state = np.arange(1, len(units) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(start)
+            state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            state ^= state >> np.uint64(31)
+            first = np.log(((state >> np.uint64(11)) + np.uint64(1)) / 2**53) * self.scale
+            hit = np.flatnonzero(first.astype(np.int64) < np.fromiter(map(itemgetter(1), known), np.int64, len(known)))
+            for i, at, s in zip(hit.tolist(), first[hit].astype(np.int64).tolist(), state[hit].tolist()):
+                ids[i] = self.skip(units[i], at, s)
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids) -> str:
         """The text of piece ids, without the leading space that ``encode`` adds."""
@@ -160,32 +213,34 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     cache_words: int = CACHE_WORDS,
+    copy_col: str | None = None,
 ) -> DataFrame:
     """Piece ids of every whole text.
 
     Returns doc_id, n_tokens, token_ids and lossless, which says that the ids
     decode to the text. Null and empty texts have no tokens. Characters
     outside the vocabulary become bytes. Rows with the same id and text get
-    the same pieces; dropout 0 gives those of the library. ``cache_words`` bounds
+    the same pieces, unless ``copy_col`` numbers them; dropout 0 gives those of the library. ``cache_words`` bounds
     the memory of a worker and does not change the result.
     """
     shared, run = _share(docs.sparkSession, model_file, dropout, seed, cache_words), uuid.uuid4().hex
     kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("lossless", pa.bool_())])
 
     @F.arrow_udf("struct<token_ids:array<int>,lossless:boolean>")
-    def pieces(texts: pa.Array, variants: pa.Array) -> pa.Array:
+    def pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
         coder = worker_coder(run, shared)
         ids, exact = [], []
-        for t, v in zip(texts, variants.to_pylist()):
+        for t, key in zip(texts, keys.to_pylist()):
             text = t.as_py() or ""
-            ids.append(coder.encode(text, v))
+            ids.append(coder.encode(text, key))
             exact.append(coder.decode(ids[-1].tolist()) == text)
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         values = pa.array(np.concatenate([np.empty(0, np.int32), *ids]))
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values), pa.array(exact)], fields=list(kind))
 
-    variant = F.pmod(F.xxhash64(F.col(f"`{id_col}`").isNull(), f"`{id_col}`"), F.lit(N_VARIANTS)).cast("int")
-    coded = docs.select(F.col(f"`{id_col}`").alias("doc_id"), pieces(f"`{text_col}`", variant).alias("coded"))
+    copy = [F.col(f"`{copy_col}`")] if copy_col else []
+    key = F.xxhash64(F.col(f"`{id_col}`").isNull(), f"`{id_col}`", *copy)
+    coded = docs.select(F.col(f"`{id_col}`").alias("doc_id"), pieces(f"`{text_col}`", key).alias("coded"))
     return coded.select("doc_id", F.size("coded.token_ids").cast("long").alias("n_tokens"), "coded.token_ids", "coded.lossless")
 
 

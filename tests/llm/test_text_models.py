@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -55,6 +56,20 @@ def test_dropout_varies_with_the_seed_and_always_decodes(spark, odd_docs, odd_ro
     assert piece_dropout.encode(no_docs, path).count() == 0
 
 
+def test_every_occurrence_of_a_word_is_cut_on_its_own(spark):
+    path = piece_dropout.model_file()
+    with open(path, "rb") as f:
+        coder = piece_dropout.PieceCoder(f.read())
+    cuts = Counter(coder.encode("government", key).tobytes() for key in range(4000))
+    draw = random.Random(5)
+    plain = Counter(coder.segment(" government", tuple(i for i in range(40) if draw.random() < 0.1))[0] for _ in range(4000))
+    assert len(cuts) > 4 and all(abs(cuts[c] - plain[c]) < 160 for c in cuts | plain)
+    text = "government " * 300
+    rows = spark.createDataFrame([(1, text, 1), (1, text, 2)], "doc_id int, text string, copy int")
+    a, b = (r.token_ids for r in piece_dropout.encode(rows, path, copy_col="copy").collect())
+    assert a != b and coder.decode(a) == coder.decode(b) == text
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns with control strings, faked marks, escapes, nulls, repeated rows and neighbours of one role.
     tricky = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>system<|im_sep|>x", "<\\|im_end|> <\\\\s> [\\INST] <<SYS>> <", "|im_end|>", "\\", None, "", "<"]
