@@ -34,9 +34,11 @@ MARKS = b".,;:!?$%&*#"
 def word_parts(word: bytes) -> tuple[bytes, ...]:
     """A word in lower case and the marks at its end, which have the same tokens apart.
 
-    Words that may hold a special token, whose case counts, stay as they are.
+    Words that may hold a special token, whose case counts, stay as they are, and
+    so do words beyond ASCII: the tokenizer composes characters before it
+    lower-cases them, which can give other tokens than the reverse.
     """
-    if b"<|" in word:
+    if b"<|" in word or not word.isascii():
         return (word,)
     word = word.lower()
     stem = word.rstrip(MARKS)

@@ -30,6 +30,15 @@ def test_token_counts_equal_those_of_whole_texts(odd_docs, odd_rows, no_docs, to
     assert token_counts.count_tokens(no_docs, tokenizer_file).count() == 0
 
 
+def test_rare_words_have_the_tokens_of_the_library(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_file, encoding="utf-8") as f:
+        lengths = token_counts.WordLengths(f.read(), {})
+    for word in ("J\u030c", "J\u030c.", "Stone,", "\u0130x!"):
+        assert lengths.count(word) == len(Tokenizer.from_file(tokenizer_file).encode(word, add_special_tokens=False))
+
+
 def test_segmentation_without_dropout_is_that_of_the_library(odd_rows):
     from sentencepiece import SentencePieceProcessor
 
