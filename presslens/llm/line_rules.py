@@ -2,7 +2,8 @@
 
 Menus, notices and licence lines recur across the documents of one host. Each
 line is hashed after lower-casing and joining its words; a line found in more
-than a set share of the host's distinct texts is boilerplate. A document that
+than a set share of the host's distinct texts is boilerplate, and so is a long
+line found in very many of them. A document that
 would lose over half of its words with these lines is depleted and rejected,
 as are documents that are short or repeat themselves.
 """
@@ -18,6 +19,9 @@ from presslens.llm.common import SPACE, SPACE_CHARS, n_words_of, read_table, set
 # over MAX_SHARE of them carry it. Exact copies of a text count once.
 MIN_DOCS = 10
 MAX_SHARE = 0.05
+# A line of LONG_LINE words or more is boilerplate in MANY_DOCS texts of a host, whatever their share.
+LONG_LINE = 8
+MANY_DOCS = 1000
 MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
 
@@ -92,20 +96,24 @@ def text_rules(docs: DataFrame, host_col: str, id_col: str = "doc_id", text_col:
     ).drop("windows")
 
 
-def frequent_lines(texts: DataFrame, min_docs: int = MIN_DOCS, max_share: float = MAX_SHARE) -> DataFrame:
+def frequent_lines(
+    texts: DataFrame, min_docs: int = MIN_DOCS, max_share: float = MAX_SHARE, many_docs: int = MANY_DOCS
+) -> DataFrame:
     """Boilerplate lines (host, line) of a table of ``text_rules``."""
     carried = (
-        texts.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
-        .groupBy("host", "line", "text_hash")
-        .agg(F.lit(1).alias("one"))
+        texts.select("host", "text_hash", F.explode(F.array_distinct("lines")).alias("at"))
+        .groupBy("host", F.col("at.line").alias("line"), "text_hash")
+        .agg(F.max("at.words").alias("words"))
         .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("n_docs"))
-        .where(F.col("n_docs") >= min_docs)
+        .agg(F.count(F.lit(1)).alias("n_docs"), F.max("words").alias("words"))
+        .where(F.col("n_docs") >= F.least(F.lit(min_docs), F.lit(many_docs)))
     )
     hosts = texts.groupBy("host", "text_hash").agg(F.lit(1).alias("one")).groupBy("host").agg(
         F.count(F.lit(1)).alias("host_docs")
     )
-    return carried.join(hosts, "host").where(F.col("n_docs") > max_share * F.col("host_docs")).select("host", "line")
+    common = (F.col("n_docs") >= min_docs) & (F.col("n_docs") > max_share * F.col("host_docs"))
+    many = (F.col("n_docs") >= many_docs) & (F.col("words") >= LONG_LINE)
+    return carried.join(hosts, "host").where(common | many).select("host", "line")
 
 
 def judge(
@@ -115,6 +123,7 @@ def judge(
     text_col: str = "text",
     min_docs: int = MIN_DOCS,
     max_share: float = MAX_SHARE,
+    many_docs: int = MANY_DOCS,
 ) -> DataFrame:
     """Statistics and verdict of every document.
 
@@ -124,7 +133,7 @@ def judge(
     fail. Documents without a host form one host.
     """
     texts = settle(text_rules(docs, host_col, id_col, text_col), "text-rules")
-    boilerplate = settle(frequent_lines(texts, min_docs, max_share), "frequent-lines")
+    boilerplate = settle(frequent_lines(texts, min_docs, max_share, many_docs), "frequent-lines")
     removed = (
         texts.select("row", "host", F.explode("lines").alias("at"))
         .select("row", "host", "at.line", "at.words")

@@ -51,6 +51,13 @@ def test_shared_lines_are_removed_and_depleted_documents_rejected(spark):
     assert docs.join(verdicts, "doc_id").select(line_rules.strip_lines(F.col("text"), F.col("cut"))).first()[0] == invented(13, 90)
 
 
+def test_long_lines_in_many_texts_of_a_large_source_are_removed(spark):
+    notice = invented(98, 70)
+    rows = [(i, "hot", f"{notice}\nRead more\n{invented(i, 60)}" if i < 1000 else f"text {i}") for i in range(25_000)]
+    got = line_rules.judge(spark.createDataFrame(rows, "doc_id bigint, host string, text string"), "host").where("doc_id < 1000").collect()
+    assert len(got) == 1000 and all(r.removed_words == 70 and not r.kept for r in got)
+
+
 def test_shards_follow_the_id_and_grow_only_into_the_new_one(spark, odd_docs, odd_rows, no_docs):
     got = sharding.assign_shards(odd_docs, [1.0] * 5).collect()
     sizes = Counter((r[0], len((r[1] or "").encode()) + 1, crc32((r[1] or "").encode())) for r in odd_rows)
