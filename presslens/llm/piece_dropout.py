@@ -15,6 +15,7 @@ import os
 import re
 import uuid
 from array import array
+from collections.abc import Container
 from heapq import heapify, heappop, heappush
 from math import log
 from operator import add, itemgetter
@@ -71,7 +72,7 @@ class PieceCoder:
         self.whole: dict[str, tuple[bytes, int]] = {}
         self.skipped: dict[tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
 
-    def segment(self, unit: str, skips: tuple[int, ...] = ()) -> tuple[bytes, int]:
+    def segment(self, unit: str, skips: Container[int] = ()) -> tuple[bytes, int]:
         """Piece ids of one unit as 32-bit integers, and its number of merges, of which ``skips`` are left out.
 
         A symbol is known by its first character; ``end`` gives the character
@@ -149,16 +150,24 @@ class PieceCoder:
                 at -= n
                 out += ids
                 continue
+            if len(part) > 64:
+                # Not remembered, so all skips are drawn first; a unit has fewer than three merges a character.
+                drawn = set()
+                while at < 3 * len(part):
+                    drawn.add(at)
+                    at += 1 + gap()
+                out += self.segment(part, drawn)[0]
+                at = gap()
+                continue
             skips: tuple[int, ...] = ()
             while at < n:
                 skips += (at,)
                 found = self.skipped.get((part, skips))
                 if found is None:
                     found = self.segment(part, skips)
-                    if len(part) <= 64:
-                        if len(self.skipped) >= self.cache_words:
-                            self.skipped.clear()
-                        self.skipped[part, skips] = found
+                    if len(self.skipped) >= self.cache_words:
+                        self.skipped.clear()
+                    self.skipped[part, skips] = found
                 ids, n = found
                 at += 1 + gap()
             at -= n
