@@ -14,6 +14,8 @@ from presslens.session import new_output_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
+# Sketches of frequent values that one task merges.
+FAN_IN = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +70,23 @@ def take_rows(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     )
     return taken.select("row.*", *[F.col("copy").alias(copy_col)] if copy_col else [])
+
+
+def frequent_items(values: DataFrame, n: int, tracked: int) -> DataFrame:
+    """The ``n`` most frequent values of a one-column frame, as (item, count), by a sketch of ``tracked`` counters.
+
+    Each task makes one sketch; sketches are merged in groups of at most
+    ``FAN_IN``, then in groups of groups, so no task reads one of every task.
+    Nulls do not count.
+    """
+    (column,) = values.columns
+    part = F.spark_partition_id()
+    sketches = values.where(F.col(f"`{column}`").isNotNull()).withColumn("part", part).groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch")
+    )
+    for _ in range(3):
+        sketches = sketches.groupBy(F.floor(F.col("part") / FAN_IN).alias("part")).agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+        )
+    found = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    return found.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {n})")).alias("found")).select("found.*")
