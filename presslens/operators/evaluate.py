@@ -80,6 +80,29 @@ def scores(pred: DataFrame, label: str = "publication") -> DataFrame:
     )
 
 
+def scores_by(pred: DataFrame, keys: list[str], label: str = "publication") -> DataFrame:
+    """(keys..., n, accuracy, macro_f1, majority_share) for every combination of the keys, in one aggregate.
+
+    Macro F1 is the mean over the classes that occur under the keys as true or as predicted.
+    """
+    counts = pred.groupBy(*keys, label, "predicted").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    right = F.when(F.col(label) == F.col("predicted"), F.col("n")).otherwise(none)
+    sides = F.array(
+        F.struct(F.col(label).alias("cls"), right.alias("tp"), F.col("n").alias("support"), none.alias("named")),
+        F.struct(F.col("predicted").alias("cls"), none.alias("tp"), none.alias("support"), F.col("n").alias("named")),
+    )
+    classes = counts.select(*keys, F.inline(sides)).groupBy(*keys, "cls").agg(
+        *[F.sum(c).alias(c) for c in ("tp", "support", "named")]
+    )
+    return classes.groupBy(*keys).agg(
+        F.sum("support").alias("n"),
+        (F.sum("tp") / F.sum("support")).alias("accuracy"),
+        F.avg(2 * F.col("tp") / (F.col("support") + F.col("named"))).alias("macro_f1"),
+        (F.max("support") / F.sum("support")).alias("majority_share"),
+    )
+
+
 def recall_of(pred: DataFrame, cls: str, label: str = "publication") -> F.Column:
     """Aggregate expression: share of rows of class ``cls`` predicted as ``cls``."""
     is_cls = F.col(label) == F.lit(cls)

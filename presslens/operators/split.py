@@ -21,30 +21,36 @@ def order_key(seed: int, salt: str = "") -> Column:
     return F.md5(F.concat(F.lit(f"{seed}{salt}:"), F.col("idx").cast("string")))
 
 
-def class_quotas(rows: DataFrame, share: float, label: str = "publication") -> DataFrame:
-    """(label, n, quota): test rows per class by largest remainder."""
-    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+def class_quotas(rows: DataFrame, share: float, label: str = "publication", within: tuple[str, ...] = ()) -> DataFrame:
+    """(within..., label, n, quota): test rows per class by largest remainder."""
+    sizes = rows.groupBy(*within, label).agg(F.count(F.lit(1)).alias("n"))
     exact = F.lit(share) * F.col("n")
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*within)
     q = (
         sizes.withColumn("_base", F.floor(exact))
         .withColumn("_rem", exact - F.col("_base"))
         .withColumn("_total", F.ceil(F.lit(share) * F.sum("n").over(everything)))
         .withColumn("_extra", F.col("_total") - F.sum("_base").over(everything))
-        .withColumn("_order", F.row_number().over(Window.orderBy(F.desc("_rem"), F.asc(label))))
+        .withColumn("_order", F.row_number().over(everything.orderBy(F.desc("_rem"), F.asc(label))))
     )
     return q.select(
-        label, "n", (F.col("_base") + F.when(F.col("_order") <= F.col("_extra"), 1).otherwise(0)).cast("long").alias("quota")
+        *within, label, "n", (F.col("_base") + F.when(F.col("_order") <= F.col("_extra"), 1).otherwise(0)).cast("long").alias("quota")
     )
 
 
-def stratified_split(rows: DataFrame, share: float = 0.3, seed: int = 42, label: str = "publication") -> DataFrame:
-    """(idx, label, part) with part 'test' for the first quota rows of each class in key order."""
-    keyed = rows.select("idx", label, order_key(seed).alias("_h"))
-    ranked = running_before(keyed, [label], ["_h", "idx"], out="_r")
-    quotas = bounded_broadcast(class_quotas(rows, share, label).select(label, "quota"))
-    return ranked.join(quotas, label).select(
-        "idx", label, F.when(F.col("_r") < F.col("quota"), "test").otherwise("train").alias("part")
+def stratified_split(
+    rows: DataFrame, share: float = 0.3, seed: int = 42, label: str = "publication", within: tuple[str, ...] = ()
+) -> DataFrame:
+    """(within..., idx, label, part) with part 'test' for the first quota rows of each class in key order.
+
+    With ``within`` columns every combination of their values is split on its own.
+    """
+    classes = [*within, label]
+    keyed = rows.select(*within, "idx", label, order_key(seed).alias("_h"))
+    ranked = running_before(keyed, classes, ["_h", "idx"], out="_r")
+    quotas = bounded_broadcast(class_quotas(rows, share, label, within).select(*classes, "quota"))
+    return ranked.join(quotas, classes).select(
+        *within, "idx", label, F.when(F.col("_r") < F.col("quota"), "test").otherwise("train").alias("part")
     )
 
 

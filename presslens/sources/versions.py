@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write was completed, by name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
 def current_paths(spark: SparkSession, table_dir: str) -> list[str]:
     """The folders that make up the table now, oldest first; none for a new table."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/v*-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = sorted(f.getPath().getParent().toString() for f in found)
+    folders = complete_folders(spark, f"{table_dir}/v*-*")
     bases = [i for i, f in enumerate(folders) if "-base-" in f.rsplit("/", 1)[1]]
     return folders[bases[-1] :] if bases else folders
 

@@ -22,8 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from presslens import schema
 from presslens.functions.dates import month_end, month_start, parse_published_at
-from presslens.operators.lexicon import counted_words, top_terms
 from presslens.functions.text import clean_text
+from presslens.operators import text_classifier
+from presslens.operators.lexicon import counted_words, top_terms
+from presslens.session import checkpoint
+from presslens.sources.versions import complete_folders
 
 
 def article_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -51,9 +54,11 @@ def typed_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str) -> list[StreamingQuery]:
+def start_ingest(
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str, files_per_batch: int = 1
+) -> list[StreamingQuery]:
     """Append unique deliveries to the typed table and invalid ones to quarantine (exactly-once file sinks)."""
-    typed = typed_stream(unique_deliveries(article_stream(spark, landing_dir)))
+    typed = typed_stream(unique_deliveries(article_stream(spark, landing_dir, files_per_batch)))
     main = (
         typed.writeStream.format("parquet")
         .option("path", f"{table_dir}/articles")
@@ -112,26 +117,30 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     return snaps.where(F.col("snapshot") == F.lit(last)).drop("snapshot")
 
 
-def start_source_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str) -> StreamingQuery:
+def start_source_counts(
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str, files_per_batch: int = 1
+) -> StreamingQuery:
     """Articles per outlet (distinct idx), updated per micro-batch."""
-    rows = unique_deliveries(article_stream(spark, landing_dir)).where(F.col("publication").isNotNull())
+    rows = unique_deliveries(article_stream(spark, landing_dir, files_per_batch)).where(F.col("publication").isNotNull())
     agg = rows.groupBy("publication").agg(F.count(F.lit(1)).alias("n_articles"))
     return _start_snapshots(agg, checkpoint_dir, out_dir)
 
 
-def start_monthly_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str) -> StreamingQuery:
+def start_monthly_counts(
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str, files_per_batch: int = 1
+) -> StreamingQuery:
     """Articles per outlet and month end, late arrivals counted into their month."""
-    rows = unique_deliveries(article_stream(spark, landing_dir)).withColumn("_ts", parse_published_at("date"))
+    rows = unique_deliveries(article_stream(spark, landing_dir, files_per_batch)).withColumn("_ts", parse_published_at("date"))
     rows = rows.where(F.col("publication").isNotNull() & F.col("_ts").isNotNull())
     agg = rows.groupBy("publication", month_end("_ts").alias("month_end")).agg(F.count(F.lit(1)).alias("n_articles"))
     return _start_snapshots(agg, checkpoint_dir, out_dir)
 
 
 def start_top_words(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str, stop: list[str], n_top: int = 15
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str, stop: list[str], n_top: int = 15, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Word counts per outlet in the state store; each snapshot holds the top n_top per outlet."""
-    rows = unique_deliveries(article_stream(spark, landing_dir)).where(F.col("publication").isNotNull())
+    rows = unique_deliveries(article_stream(spark, landing_dir, files_per_batch)).where(F.col("publication").isNotNull())
     words = rows.select("publication", F.explode(counted_words(clean_text("article"), stop)).alias("term"))
     agg = words.groupBy("publication", "term").agg(F.count(F.lit(1)).alias("n"))
 
@@ -139,3 +148,38 @@ def start_top_words(
         return top_terms(batch, ["publication"], n_top).select("publication", "rank", "term", "n")
 
     return _start_snapshots(agg, checkpoint_dir, out_dir, finish)
+
+
+SCORED = "idx bigint, publication string, predicted string"
+
+
+def start_scoring(
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str, model_dir: str, files_per_batch: int = 1
+) -> StreamingQuery:
+    """Predict the outlet of each arriving article that has a body, with the model saved in ``model_dir``.
+
+    Each micro-batch writes its rows to a new folder named by batch id and run.
+    A batch repeated after a stop gives the same rows again, and readers take
+    one complete folder of each batch.
+    """
+    model = text_classifier.load(spark, model_dir)
+    run = uuid.uuid4().hex[:8]
+    rows = article_stream(spark, landing_dir, files_per_batch).where(F.col("article").isNotNull())
+    docs = unique_deliveries(rows.select("idx", "publication", clean_text("article").alias("clean_text")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        model.predict(checkpoint(batch)).write.parquet(f"{out_dir}/batch-{batch_id:012d}-{run}")
+
+    return (
+        docs.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(idx, publication, predicted) of all articles scored so far."""
+    by_batch = {path.rsplit("-", 1)[0]: path for path in complete_folders(spark, f"{out_dir}/batch-*")}
+    return spark.read.schema(SCORED).parquet(*by_batch.values()) if by_batch else spark.createDataFrame([], SCORED)
