@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.session import bounded_broadcast
+from presslens.session import bounded_broadcast, checkpoint
 
 
 def priors(train_docs: DataFrame, label: str = "publication", weight: str | None = None) -> DataFrame:
@@ -56,7 +56,8 @@ def predict(
     label: str = "publication",
 ) -> DataFrame:
     """(idx, label, predicted): argmax of log prior + sum of weight * log_theta, ties to the smallest class."""
-    model = bounded_broadcast(loglik.select(F.col(label).alias("_cls"), "term", "log_theta"))
+    prior = checkpoint(prior)
+    model = bounded_broadcast(checkpoint(loglik.select(F.col(label).alias("_cls"), "term", "log_theta")))
     scores = (
         test_weights.join(model, "term")
         .groupBy("idx", "_cls")

@@ -17,7 +17,7 @@ from presslens.functions.text import analyser_tokens, bigrams, clean_text, witho
 from presslens.operators import evaluate, features, naive_bayes, relational, split
 from presslens.plans.sql_parts import clean
 from presslens.plans.words import stopword_list
-from presslens.session import checkpoint, new_output_dir, small_list
+from presslens.session import checkpoint, new_output_dir, settle, small_list
 from presslens.sources import tables
 
 MAIN_SET = "imbalanced"
@@ -30,6 +30,12 @@ def label_rows(spark: SparkSession, data_dir: str, set_name: str = MAIN_SET, tex
     )
 
 
+def label_ids(spark: SparkSession, data_dir: str, set_name: str = MAIN_SET) -> DataFrame:
+    """(idx, publication) of the same articles, without moving their texts."""
+    rows = tables.articles(spark, data_dir).where(F.col("article").isNotNull()).select("idx", "publication")
+    return tables.distinct_articles(relational.in_label_set(rows, tables.label_set(spark, data_dir, set_name)).select("idx", "publication"))
+
+
 def set_classes(spark: SparkSession, data_dir: str, set_name: str = MAIN_SET) -> list[str]:
     return small_list(tables.label_set(spark, data_dir, set_name), "publication")
 
@@ -43,11 +49,10 @@ def split_documents(
     seed: int = schema.SEED,
 ) -> DataFrame:
     """(idx, publication, clean_text, part) of a label set, split stratified by outlet."""
-    rows = label_rows(spark, data_dir, set_name, text_column)
+    cleaned = label_rows(spark, data_dir, set_name, text_column).select("idx", "publication", clean_text("text").alias("clean_text"))
+    rows = settle(cleaned, "label-set-texts")
     parts = split.stratified_split(rows.select("idx", "publication"), share, seed)
-    return rows.join(parts.select("idx", "part"), "idx").select(
-        "idx", "publication", clean_text("text").alias("clean_text"), "part"
-    )
+    return rows.join(parts.select("idx", "part"), "idx").select("idx", "publication", "clean_text", "part")
 
 
 @dataclass
@@ -55,28 +60,29 @@ class TextModel:
     """A vectoriser fitted on the training part, applied to all documents."""
 
     docs: DataFrame  # idx, publication, clean_text, part
+    labels: DataFrame  # idx, publication, part
     counts: DataFrame  # idx, term, count (all terms of all documents)
     vocab: DataFrame  # term, tf, df, column_index, idf
     n_train: int
     weights: DataFrame  # idx, term, column_index, idf, weight (train and test)
 
     def part(self, df: DataFrame, part: str) -> DataFrame:
-        return df.join(self.docs.where(F.col("part") == part).select("idx"), "idx", "left_semi")
+        return df.join(self.labels.where(F.col("part") == part).select("idx"), "idx", "left_semi")
 
 
 def fit_text_model(
     docs: DataFrame, stop: list[str], ngram: str = "1-1", max_features: int | None = schema.MAX_FEATURES, use_idf: bool = True
 ) -> TextModel:
-    docs = checkpoint(docs)
-    counts = features.term_counts(docs, stop, ngram)
-    train_ids = docs.where(F.col("part") == "train").select("idx")
+    labels = checkpoint(docs.select("idx", "publication", "part"))
+    counts = checkpoint(features.term_counts(docs, stop, ngram))
+    train_ids = labels.where(F.col("part") == "train").select("idx")
     n_train = train_ids.count()
     vocab = features.vocabulary(counts.join(train_ids, "idx", "left_semi"), max_features)
     vocab = features.with_idf(vocab, n_train) if use_idf else vocab.withColumn("idf", F.lit(1.0))
     vocab = checkpoint(vocab)
     bow = features.bag_of_words(counts, vocab)
     weights = features.tfidf(bow, vocab)
-    return TextModel(docs, counts, vocab, n_train, weights)
+    return TextModel(docs, labels, counts, vocab, n_train, weights)
 
 
 def text_model(
@@ -116,7 +122,7 @@ TOKENS_CTES = f"""
 
 def stratified_split(spark: SparkSession, data_dir: str, set_name: str = MAIN_SET) -> DataFrame:
     """Train/test assignment of a label set's articles, 30% test, stratified by outlet."""
-    rows = label_rows(spark, data_dir, set_name).select("idx", "publication")
+    rows = label_ids(spark, data_dir, set_name)
     return split.stratified_split(rows, schema.TEST_SHARE, schema.SEED)
 
 
@@ -125,7 +131,7 @@ STRATIFIED_SPLIT_SQL = f"WITH {SPLIT_CTES} SELECT idx, publication, part FROM sp
 
 def random_split(spark: SparkSession, data_dir: str, set_name: str = MAIN_SET) -> DataFrame:
     """Train/test assignment with 30% test, ignoring the outlet."""
-    rows = label_rows(spark, data_dir, set_name).select("idx", "publication")
+    rows = label_ids(spark, data_dir, set_name)
     return split.random_split(rows, schema.TEST_SHARE, schema.SEED)
 
 
@@ -273,8 +279,8 @@ SELECT (SELECT n FROM ntr) AS n_docs, n_vocab, nnz, nnz / ((SELECT n FROM ntr) *
 
 
 def _train_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = text_model(spark, data_dir, max_features=None)
-    return features.term_stats(m.part(m.counts, "train"))
+    train = split_documents(spark, data_dir).where(F.col("part") == "train")
+    return checkpoint(features.term_stats(features.term_counts(train, stopword_list(spark, data_dir, ("base", "extra")))))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,8 +407,8 @@ class NaiveBayesRun:
 
 
 def naive_bayes_run(m: TextModel, alpha: float, classes: list[str] | None = None) -> NaiveBayesRun:
-    train_docs = m.docs.where(F.col("part") == "train").select("idx", "publication")
-    test_docs = m.docs.where(F.col("part") == "test").select("idx", "publication")
+    train_docs = m.labels.where(F.col("part") == "train").select("idx", "publication")
+    test_docs = m.labels.where(F.col("part") == "test").select("idx", "publication")
     prior = naive_bayes.priors(train_docs)
     present = small_list(prior, "publication")
     sums = naive_bayes.class_term_sums(m.part(m.weights, "train"), train_docs)

@@ -137,7 +137,7 @@ def svm_run(m: cl.TextModel, ngram: str, stop: list[str], classes: list[str]) ->
 
 
 def _train_classes(m: cl.TextModel) -> list[str]:
-    return sorted(r[0] for r in m.docs.where(F.col("part") == "train").select("publication").distinct().collect())
+    return sorted(r[0] for r in m.labels.where(F.col("part") == "train").select("publication").distinct().collect())
 
 
 def svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,11 +147,11 @@ def svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return svm_run(m, "1-2", stop, _train_classes(m))
 
 
-def logreg_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted outlet and its probability by multinomial logistic regression on unigram TF-IDF."""
+def logreg_predictions(spark: SparkSession, data_dir: str, ngram: str = "1-1") -> DataFrame:
+    """Predicted outlet and its probability by multinomial logistic regression, on unigram TF-IDF by default."""
     stop = _stop(spark, data_dir)
-    m = cl.text_model(spark, data_dir, ngram="1-1")
-    train, test = _vectors(m, "1-1", stop)
+    m = cl.text_model(spark, data_dir, ngram=ngram)
+    train, test = _vectors(m, ngram, stop)
     predicted = linear.logreg_predict(train, test, _train_classes(m))
     train.unpersist()
     return predicted
@@ -168,8 +168,8 @@ def svm_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logreg_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support per outlet of logistic regression."""
-    return evaluate.class_report(evaluate.confusion(logreg_predictions(spark, data_dir), _set_classes(spark, data_dir)))
+    """Precision, recall, F1 and support per outlet of logistic regression on the SVM's features, unigrams and bigrams."""
+    return evaluate.class_report(evaluate.confusion(logreg_predictions(spark, data_dir, "1-2"), _set_classes(spark, data_dir)))
 
 
 def _set_classes(spark: SparkSession, data_dir: str) -> list[str]:
@@ -214,7 +214,7 @@ def _model_rows(spark: SparkSession, data_dir: str, set_name: str, text_column:
     stop = _stop(spark, data_dir)
     docs = cl.split_documents(spark, data_dir, set_name, text_column)
     m = cl.fit_text_model(docs, stop, TUNED_NGRAM)
-    test = m.docs.where(F.col("part") == "test")
+    test = m.labels.where(F.col("part") == "test")
     base = evaluate.majority(test).first()
     rows = []
     for name in ("nb", "svm"):
@@ -250,7 +250,7 @@ def _components(m: cl.TextModel, k: int):
 def _train_map(m: cl.TextModel) -> DataFrame:
     """(idx, publication, pc1, pc2, ratio1, ratio2) of the training documents of a model."""
     comp, _ = _components(m, 2)
-    docs = m.docs.where(F.col("part") == "train").select("idx", "publication")
+    docs = m.labels.where(F.col("part") == "train").select("idx", "publication")
     coords = project(m.part(m.weights, "train"), docs, comp)
     ratios = list(comp.ratios) + [None, None]
     for i in range(comp.vectors.shape[1] + 1, 3):
@@ -333,8 +333,8 @@ def imbalance_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m, classes = cl.text_model(spark, data_dir), _set_classes(spark, data_dir)
     weights = checkpoint(m.weights)
-    test_docs = m.docs.where(F.col("part") == "test").select("idx", "publication")
-    used = checkpoint(remedy_rows(m.docs.where(F.col("part") == "train").select("idx", "publication"), schema.SEED))
+    test_docs = m.labels.where(F.col("part") == "test").select("idx", "publication")
+    used = checkpoint(remedy_rows(m.labels.where(F.col("part") == "train").select("idx", "publication"), schema.SEED))
     reports = []
     for remedy in REMEDIES:
         rows = used.where(F.col("remedy") == remedy).select("idx", "publication", "repeats", "fit_weight")
