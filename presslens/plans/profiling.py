@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presslens import schema
-from presslens.operators import profile
+from presslens.operators import dependence, distributions, profile
 from presslens.plans.outlets import DEFAULT_OUTLET
 from presslens.plans.sql_parts import DISTINCT_ARTICLES
 from presslens.sources import tables
@@ -181,3 +182,58 @@ WITH a AS (SELECT DISTINCT idx, article FROM articles WHERE publication = '{DEFA
 SELECT CAST(row_number() OVER (ORDER BY idx) AS INTEGER) AS rank, idx, substring(article, 1, 250) AS excerpt
 FROM a ORDER BY idx LIMIT 3
 """
+
+
+def profile_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rank correlation of every pair of integer columns."""
+    return dependence.rank_correlation(tables.articles(spark, data_dir), profile.NUMERIC_COLUMNS)
+
+
+def _mean_rank(c: str) -> str:
+    return f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2"
+
+
+PROFILE_RANK_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS spearman "
+    f"FROM (SELECT {_mean_rank(a)} AS x, {_mean_rank(b)} AS y FROM articles WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
+    for a in sorted(profile.NUMERIC_COLUMNS)
+    for b in sorted(profile.NUMERIC_COLUMNS)
+    if a < b
+)
+
+
+def profile_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cramer's V of every pair of text columns."""
+    return dependence.association(tables.articles(spark, data_dir), profile.STRING_COLUMNS)
+
+
+PROFILE_ASSOCIATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, coalesce(sum(n), 0)::BIGINT AS n,
+       CASE WHEN least(count(DISTINCT {a}), count(DISTINCT {b})) > 1
+            THEN sqrt(greatest(0, sum(n * n / (r * c)) - 1) / (least(count(DISTINCT {a}), count(DISTINCT {b})) - 1)) END AS cramers_v
+FROM (SELECT {a}, {b}, n, sum(n) OVER (PARTITION BY {a}) AS r, sum(n) OVER (PARTITION BY {b}) AS c
+      FROM (SELECT {a}, {b}, count(*) AS n FROM articles WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY ALL))"""
+    for a in sorted(profile.STRING_COLUMNS)
+    for b in sorted(profile.STRING_COLUMNS)
+    if a < b
+)
+
+
+def profile_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the integer columns and of the text lengths."""
+    values = {c: F.col(c) for c in profile.NUMERIC_COLUMNS} | {c: F.char_length(c) for c in profile.STRING_COLUMNS}
+    return distributions.histograms(tables.articles(spark, data_dir), values)
+
+
+PROFILE_HISTOGRAM_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST(b AS INTEGER) AS bin, lo + b * (hi - lo) / {distributions.BINS} AS lower,
+       lo + (b + 1) * (hi - lo) / {distributions.BINS} AS upper,
+       (SELECT count(*) FROM articles WHERE CASE WHEN lo = hi THEN 0 ELSE least({distributions.BINS - 1}, {distributions.BINS} * ({x} - lo) // (hi - lo)) END = b AND {c} IS NOT NULL) AS n
+FROM (SELECT min({x}) AS lo, max({x}) AS hi FROM articles), range({distributions.BINS}) r(b) WHERE lo < hi OR lo = hi AND b = 0"""
+    for c, x in [*((c, c) for c in profile.NUMERIC_COLUMNS), *((c, f"length({c})") for c in profile.STRING_COLUMNS)]
+)
+
+
+def profile_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of characters in each text column."""
+    return distributions.character_categories(tables.articles(spark, data_dir), profile.STRING_COLUMNS)

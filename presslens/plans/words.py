@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslens.operators import lexicon
+from presslens.operators import agenda, lexicon
 from presslens.plans.sql_parts import DISTINCT_ARTICLES, clean, parsed, word_count
 from presslens.session import small_list
 from presslens.sources import tables
@@ -211,3 +211,45 @@ SELECT r.event, r.publication, r.rank, r.term, r.n, r.score, coalesce(b.n, 0) AS
 FROM r LEFT JOIN x b ON b.back = 1 AND b.event = r.event AND b.publication = r.publication AND b.term = r.term
 WHERE r.rank <= 15
 """
+
+
+_MONTHLY = f"""
+     sw AS (SELECT list(word) AS words FROM stopwords WHERE list_name = 'base'),
+     w AS (SELECT publication, CAST(date_trunc('month', {parsed()}) AS DATE) AS year_month,
+                  unnest(list_filter(string_split({clean("article")}, ' '), lambda x: length(x) >= 3 AND NOT list_contains(words, x))) AS term
+           FROM ({DISTINCT_ARTICLES}) CROSS JOIN sw WHERE publication IS NOT NULL AND {parsed()} IS NOT NULL),
+     n AS (SELECT publication, year_month, term, count(*) AS n FROM w GROUP BY ALL),
+     s AS (SELECT *, n / sum(n) OVER (PARTITION BY publication, year_month) AS p,
+                  CAST(sum(n) OVER (PARTITION BY publication, year_month) AS BIGINT) AS n_words FROM n)"""
+
+
+def agenda_by_month(spark: SparkSession, data_dir: str, n_top: int = 15) -> DataFrame:
+    """The leading words of each outlet in every month, with their rank the month before."""
+    return agenda.agenda_by_month(tables.articles(spark, data_dir), stopword_list(spark, data_dir), n_top)
+
+
+AGENDA_BY_MONTH_SQL = f"""
+WITH {_MONTHLY},
+     r AS (SELECT *, row_number() OVER (PARTITION BY publication, year_month ORDER BY n DESC, term) AS rank FROM s)
+SELECT r.publication, r.year_month, CAST(r.rank AS INTEGER) AS rank, r.term, r.n, r.p AS share, b.rank AS previous_rank
+FROM r LEFT JOIN r b ON b.publication = r.publication AND b.term = r.term AND b.year_month = r.year_month - INTERVAL 1 MONTH
+WHERE r.rank <= 15
+"""
+
+
+def vocabulary_distance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the word use of every two outlets is, month by month."""
+    return agenda.vocabulary_distance(tables.articles(spark, data_dir), stopword_list(spark, data_dir))
+
+
+VOCABULARY_DISTANCE_BY_MONTH_SQL = f"""
+WITH {_MONTHLY},
+     o AS (SELECT DISTINCT publication, year_month, n_words FROM s),
+     g AS (SELECT a.year_month, a.publication AS publication_a, b.publication AS publication_b, a.n_words AS n_words_a, b.n_words AS n_words_b
+           FROM o a JOIN o b ON a.year_month = b.year_month AND a.publication < b.publication),
+     t AS (SELECT g.*, s.term, max(CASE WHEN s.publication = publication_a THEN p ELSE 0 END) AS p, max(CASE WHEN s.publication = publication_b THEN p ELSE 0 END) AS q
+           FROM g JOIN s ON s.year_month = g.year_month AND s.publication IN (publication_a, publication_b) GROUP BY ALL)
+SELECT year_month, publication_a, publication_b, n_words_a, n_words_b,
+       greatest(0, sum(CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) ELSE 0 END + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) ELSE 0 END) / 2) AS distance
+FROM t GROUP BY ALL
+"""
