@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslens import schema
-from presslens.operators import evaluate, linear, mentions, naive_bayes, split, tuning
+from presslens.operators import evaluate, linear, mentions, naive_bayes, split, tuning, word_vectors
 from presslens.operators.features import features_terms_column
 from presslens.operators.imbalance import REMEDIES, remedy_rows
 from presslens.operators.pca import principal_components, project
 from presslens.plans import classification as cl
 from presslens.plans import mentions as mention_plans
 from presslens.plans.words import stopword_list
-from presslens.session import checkpoint, new_output_dir, small_list
+from presslens.session import checkpoint, new_output_dir, settle, small_list
 from presslens.sources import tables
 
 log = logging.getLogger(__name__)
@@ -351,3 +351,29 @@ def imbalance_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, reports)
+
+
+def dense_vector_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do dense article vectors, learnt from the company words keep, tell outlets apart better than TF-IDF?
+
+    Both rows give the scores of the same linear SVM on the same split. Word
+    and article vectors are written to the work folder.
+    """
+    stop = _stop(spark, data_dir)
+    docs = checkpoint(cl.split_documents(spark, data_dir))
+    sparse = cl.fit_text_model(docs, stop, "1-2")
+    rows = [("tfidf", sparse.vocab.count(), svm_run(sparse, "1-2", stop, _train_classes(sparse)))]
+
+    m = cl.fit_text_model(docs, stop)
+    vectors = word_vectors.learn(docs.where(F.col("part") == "train"), stop, m.vocab)
+    settle(word_vectors.as_table(vectors, m.vocab), "word-vectors")
+    made = settle(word_vectors.text_vectors(m.labels, m.weights, vectors), "article-vectors")
+    train = linear.sized_for_iterations(made.where(F.col("part") == "train"), m.n_train)
+    rows.append(("dense", vectors.shape[1], linear.svm_predict(train, made.where(F.col("part") == "test"), _train_classes(m))))
+
+    scored = []
+    for name, n_features, predicted in rows:
+        found = evaluate.scores_by(predicted, []).first()
+        scored.append((name, n_features, found["n"], found["accuracy"], found["macro_f1"]))
+    train.unpersist()
+    return spark.createDataFrame(scored, "features string, n_features int, n_test bigint, accuracy double, macro_f1 double")

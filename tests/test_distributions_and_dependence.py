@@ -82,7 +82,7 @@ def test_histogram_bins_are_exact(spark):
         lo, hi = min(present), max(present)
         want = Counter(min(49, math.floor(Fraction(50 * (v - lo), hi - lo))) if hi > lo else 0 for v in present)
         assert {b: r["n"] for b, r in mine.items()} == {b: want[b] for b in range(50 if hi > lo else 1)}
-        assert mine[0]["lower"] == lo and mine[max(mine)]["upper"] == hi
+        assert (mine[0]["lower"], mine[max(mine)]["upper"]) == (float(lo), float(hi))
     assert distributions.histograms(frame.limit(0), {"small": F.col("small")}).count() == 0
 
 
