@@ -17,6 +17,7 @@ import uuid
 from array import array
 from collections.abc import Container
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 from math import log
 from operator import add, itemgetter
 
@@ -32,6 +33,12 @@ DROPOUT = 0.1
 SEED = 17
 # Units a worker remembers, and as many with skipped merges, before it starts afresh, which bounds its memory.
 CACHE_WORDS = 900_000
+# Units up to this many characters are remembered.
+SHORT = 64
+# The rank of a pair that is no piece.
+NO_RANK = 1 << 30
+# Multiplier and increment of the generator that draws skipped merges.
+STEP, SHIFT = 6364136223846793005, 1442695040888963407
 # No piece crosses these units: spaces start a word, and a line feed has no merges.
 UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
@@ -73,7 +80,34 @@ class PieceCoder:
         self.skipped: dict[tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
 
     def segment(self, unit: str, skips: Container[int] = ()) -> tuple[bytes, int]:
-        """Piece ids of one unit as 32-bit integers, and its number of merges, of which ``skips`` are left out.
+        """Piece ids of one unit as 32-bit integers, and its number of merges, of which ``skips`` are left out."""
+        pieces, n = self.merge_short(unit, skips) if len(unit) <= SHORT else self.merge_long(unit, skips)
+        out: list[int] = []
+        for piece in pieces:
+            found = self.ids.get(piece)
+            out += [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
+        return array("i", out).tobytes(), n
+
+    def merge_short(self, unit: str, skips: Container[int]) -> tuple[list[str], int]:
+        """Pieces and number of merges; the agenda is a list with the rank of each pair of neighbours."""
+        rank_of, pieces, step = self.ranks.get, list(unit), -1
+        agenda = list(map(rank_of, map(add, unit, unit[1:]), repeat(NO_RANK)))
+        while agenda and (best := min(agenda)) != NO_RANK:
+            i = agenda.index(best)
+            step += 1
+            if step in skips:
+                agenda[i] = NO_RANK
+                continue
+            pieces[i] = merged = pieces[i] + pieces.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank_of(merged + pieces[i + 1], NO_RANK)
+            if i:
+                agenda[i - 1] = rank_of(pieces[i - 1] + merged, NO_RANK)
+        return pieces, step + 1
+
+    def merge_long(self, unit: str, skips: Container[int]) -> tuple[list[str], int]:
+        """The same with a heap as the agenda, in time almost linear in the length.
 
         A symbol is known by its first character; ``end`` gives the character
         after it, and ``before`` the symbol on its left.
@@ -86,11 +120,7 @@ class PieceCoder:
             if rank is not None:
                 heappush(agenda, (rank, left, stop))
 
-        agenda = [
-            (rank, i, i + 2)
-            for i, rank in enumerate(map(rank_of, map(add, unit, unit[1:])))
-            if rank is not None
-        ]
+        agenda = [(rank, i, i + 2) for i, rank in enumerate(map(rank_of, map(add, unit, unit[1:]))) if rank is not None]
         heapify(agenda)
         while agenda:
             _, left, stop = heappop(agenda)
@@ -106,14 +136,11 @@ class PieceCoder:
                 offer(left, end[stop])
             if before[left] >= 0:
                 offer(before[left], stop)
-        out: list[int] = []
-        at = 0
+        pieces, at = [], 0
         while at < n:
-            piece = unit[at : end[at]]
-            found = self.ids.get(piece)
-            out += [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
+            pieces.append(unit[at : end[at]])
             at = end[at]
-        return array("i", out).tobytes(), step + 1
+        return pieces, step + 1
 
     def parts(self, unit: str) -> tuple[str, str]:
         """A unit and the marks at its end, which are segmented apart."""
@@ -127,52 +154,43 @@ class PieceCoder:
             (a, n), (b, m) = self.whole.get(word) or self.learn(word), self.whole.get(marks) or self.learn(marks)
             return a + b, n + m
         found = self.segment(unit)
-        if len(unit) <= 64:
+        if len(unit) <= SHORT:
             if len(self.whole) >= self.cache_words:
                 self.whole.clear()
             self.whole[unit] = found
         return found
 
-    def skip(self, unit: str, at: int, state: int) -> bytes:
-        """Piece ids of a unit whose merge ``at`` is the first one skipped; ``state`` decides on those after it."""
+    def skip(self, unit: str, at: int, later: int, state: int) -> bytes:
+        """Piece ids of a unit without its merges ``at`` and ``later``, if it has as many; ``state`` decides on those after."""
+        skips: tuple[int, ...] = (at,)
 
-        def gap() -> int:
+        def following() -> int:
             nonlocal state
-            state = (state * 6364136223846793005 + 1442695040888963407) & 0xFFFFFFFFFFFFFFFF
-            return int(log(((state >> 11) + 1) / 2**53) * self.scale)
-
-        out = b""
-        for part in self.parts(unit):
-            if not part:
-                continue
-            ids, n = self.whole.get(part) or self.learn(part)
-            if at >= n:
-                at -= n
-                out += ids
-                continue
-            if len(part) > 64:
-                # Not remembered, so all skips are drawn first; a unit has fewer than three merges a character.
-                drawn = set()
-                while at < 3 * len(part):
-                    drawn.add(at)
-                    at += 1 + gap()
-                out += self.segment(part, drawn)[0]
-                at = gap()
-                continue
-            skips: tuple[int, ...] = ()
-            while at < n:
-                skips += (at,)
-                found = self.skipped.get((part, skips))
-                if found is None:
-                    found = self.segment(part, skips)
-                    if len(self.skipped) >= self.cache_words:
-                        self.skipped.clear()
-                    self.skipped[part, skips] = found
-                ids, n = found
-                at += 1 + gap()
-            at -= n
-            out += ids
-        return out
+            state = (state * STEP + SHIFT) & 0xFFFFFFFFFFFFFFFF
+            return later + 1 + int(log(((state >> 11) + 1) / 2**53) * self.scale)
+
+        if len(unit) > SHORT:
+            # Not remembered, so all skips are drawn first; a unit has fewer than three merges a character.
+            drawn = {at}
+            while later < 3 * len(unit):
+                drawn.add(later)
+                later = following()
+            return self.segment(unit, drawn)[0]
+        while True:
+            found = self.skipped.get((unit, skips))
+            if found is None:
+                found = self.segment(unit, skips)
+                if len(self.skipped) >= self.cache_words:
+                    self.skipped.clear()
+                self.skipped[unit, skips] = found
+            if later >= found[1]:
+                return found[0]
+            skips += (later,)
+            later = following()
+
+    def gaps(self, state: np.ndarray) -> np.ndarray:
+        """Merges done before the next skipped one, by random 64-bit states."""
+        return (np.log(((state >> np.uint64(11)) + np.uint64(1)) / 2**53) * self.scale).astype(np.int64)
 
     def encode(self, text: str | None, key: int = 0) -> np.ndarray:
         """Piece ids of a text, which gets a leading space first, as the library does. ``key`` tells documents apart."""
@@ -187,10 +205,14 @@ class PieceCoder:
             state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
             state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
             state ^= state >> np.uint64(31)
-            first = np.log(((state >> np.uint64(11)) + np.uint64(1)) / 2**53) * self.scale
-            hit = np.flatnonzero(first.astype(np.int64) < np.fromiter(map(itemgetter(1), known), np.int64, len(known)))
-            for i, at, s in zip(hit.tolist(), first[hit].astype(np.int64).tolist(), state[hit].tolist()):
-                ids[i] = self.skip(units[i], at, s)
+            first = self.gaps(state)
+            hit = np.flatnonzero(first < np.fromiter(map(itemgetter(1), known), np.int64, len(known)))
+            first, state = first[hit], state[hit] * np.uint64(STEP) + np.uint64(SHIFT)
+            later, remembered = first + 1 + self.gaps(state), self.skipped.get
+            for i, at, after, s in zip(hit.tolist(), first.tolist(), later.tolist(), state.tolist()):
+                found = remembered((units[i], (at,)))
+                # Most words skip one merge, and that variant is known.
+                ids[i] = found[0] if found and after >= found[1] else self.skip(units[i], at, after, s)
         return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids) -> str:
