@@ -11,11 +11,13 @@ remembers them by that, and draws the distance to the next skipped merge.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import uuid
 from array import array
-from collections.abc import Container
+from collections.abc import Container, Iterator
+from contextlib import contextmanager
 from heapq import heapify, heappop, heappush
 from itertools import repeat
 from math import log
@@ -231,6 +233,16 @@ def worker_coder(run: str, shared: Broadcast) -> PieceCoder:
     return _worker[run]
 
 
+@contextmanager
+def no_collection() -> Iterator[None]:
+    """No search for reference cycles inside: encoding makes none, and each search would visit what is remembered."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def _share(spark: SparkSession, model_file: str, *options) -> Broadcast:
     with open(model_file, "rb") as f:
         return spark.sparkContext.broadcast((f.read(), *options))
@@ -261,10 +273,11 @@ def encode(
     def pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
         coder = worker_coder(run, shared)
         ids, exact = [], []
-        for t, key in zip(texts, keys.to_pylist()):
-            text = t.as_py() or ""
-            ids.append(coder.encode(text, key))
-            exact.append(coder.decode(ids[-1].tolist()) == text)
+        with no_collection():
+            for t, key in zip(texts, keys.to_pylist()):
+                text = t.as_py() or ""
+                ids.append(coder.encode(text, key))
+                exact.append(coder.decode(ids[-1].tolist()) == text)
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         values = pa.array(np.concatenate([np.empty(0, np.int32), *ids]))
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values), pa.array(exact)], fields=list(kind))
