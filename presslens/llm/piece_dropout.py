@@ -16,7 +16,7 @@ import os
 import re
 import uuid
 from array import array
-from collections.abc import Container, Iterator
+from collections.abc import Container, Hashable, Iterator
 from contextlib import contextmanager
 from heapq import heapify, heappop, heappush
 from itertools import repeat
@@ -79,7 +79,8 @@ class PieceCoder:
         self.scale = None if dropout <= 0 else 1 / log(1 - dropout) if dropout < 1 else 0.0
         self.cache_words = cache_words
         self.whole: dict[str, tuple[bytes, int]] = {}
-        self.skipped: dict[tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
+        self.single: dict[tuple[str, int], tuple[bytes, int]] = {}
+        self.several: dict[tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
 
     def segment(self, unit: str, skips: Container[int] = ()) -> tuple[bytes, int]:
         """Piece ids of one unit as 32-bit integers, and its number of merges, of which ``skips`` are left out."""
@@ -156,10 +157,12 @@ class PieceCoder:
             (a, n), (b, m) = self.whole.get(word) or self.learn(word), self.whole.get(marks) or self.learn(marks)
             return a + b, n + m
         found = self.segment(unit)
-        if len(unit) <= SHORT:
-            if len(self.whole) >= self.cache_words:
-                self.whole.clear()
-            self.whole[unit] = found
+        return self.remember(self.whole, unit, found) if len(unit) <= SHORT else found
+
+    def remember(self, table: dict, key: Hashable, found: tuple[bytes, int]) -> tuple[bytes, int]:
+        if len(table) >= (self.cache_words // 8 if table is self.several else self.cache_words):
+            table.clear()
+        table[key] = found
         return found
 
     def skip(self, unit: str, at: int, later: int, state: int) -> bytes:
@@ -178,17 +181,12 @@ class PieceCoder:
                 drawn.add(later)
                 later = following()
             return self.segment(unit, drawn)[0]
-        while True:
-            found = self.skipped.get((unit, skips))
-            if found is None:
-                found = self.segment(unit, skips)
-                if len(self.skipped) >= self.cache_words:
-                    self.skipped.clear()
-                self.skipped[unit, skips] = found
-            if later >= found[1]:
-                return found[0]
+        found = self.single.get((unit, at)) or self.remember(self.single, (unit, at), self.segment(unit, skips))
+        while later < found[1]:
             skips += (later,)
             later = following()
+            found = self.several.get((unit, skips)) or self.remember(self.several, (unit, skips), self.segment(unit, skips))
+        return found[0]
 
     def gaps(self, state: np.ndarray) -> np.ndarray:
         """Merges done before the next skipped one, by random 64-bit states."""
@@ -199,7 +197,9 @@ class PieceCoder:
         if not text:
             return np.empty(0, np.int32)
         units = UNIT.findall(" " + text)
-        known = [self.whole.get(unit) or self.learn(unit) for unit in units]
+        known = list(map(self.whole.get, units))
+        if None in known:
+            known = [found or self.whole.get(unit) or self.learn(unit) for unit, found in zip(units, known)]
         ids = list(map(itemgetter(0), known))
         if self.scale is not None:
             start = (key + self.seed * 0xD1342543DE82EF95) & 0xFFFFFFFFFFFFFFFF
@@ -210,9 +210,10 @@ class PieceCoder:
             first = self.gaps(state)
             hit = np.flatnonzero(first < np.fromiter(map(itemgetter(1), known), np.int64, len(known)))
             first, state = first[hit], state[hit] * np.uint64(STEP) + np.uint64(SHIFT)
-            later, remembered = first + 1 + self.gaps(state), self.skipped.get
-            for i, at, after, s in zip(hit.tolist(), first.tolist(), later.tolist(), state.tolist()):
-                found = remembered((units[i], (at,)))
+            later = (first + 1 + self.gaps(state)).tolist()
+            hit, first, state = hit.tolist(), first.tolist(), state.tolist()
+            variants = map(self.single.get, zip(map(units.__getitem__, hit), first))
+            for i, at, after, s, found in zip(hit, first, later, state, variants):
                 # Most words skip one merge, and that variant is known.
                 ids[i] = found[0] if found and after >= found[1] else self.skip(units[i], at, after, s)
         return np.frombuffer(b"".join(ids), np.int32)
