@@ -28,6 +28,10 @@ from presslens.llm.common import read_table, settle
 # A block is template if this many pages of the host that are not near copies, and this share of them, have it in its slot.
 MIN_PAGES = 2
 MIN_SHARE = 0.6
+# Headings, paragraphs and text inside an article are template only from this many pages on: two articles may share a headline.
+MIN_PROSE_PAGES = 3
+# Text of this length before a comment section shows that the article stands outside it.
+MIN_LEAD = 40
 # Pages of a host with fewer pages than this are compared in pairs to find near copies. These share
 # over SAME_TITLE of their text under one title, or over OTHER_TITLE of it under two.
 PAIRED_PAGES = 20
@@ -50,7 +54,9 @@ ASIDE_NAMES = set(
     "breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice notices newsletter subscribe "
     "subscription comment comments respond disqus share sharing social related popup modal login signup widget".split()
 )
+COMMENT_NAMES = set("comment comments respond disqus".split())
 HEADER_NAMES = {"header", "topbar"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open element of the second set, if it is nearer than any of the third.
 IMPLIED_ENDS = [
     ({"li"}, {"li"}, {"ul", "ol", "menu"}),
@@ -63,7 +69,8 @@ IMPLIED_ENDS = [
 class PageTree(HTMLParser):
     """Text blocks of a page and its element tree, in which equal siblings are one node.
 
-    Labels of elements marked as something other than the article start with "!".
+    Labels of elements marked as something other than the article start with
+    "!", those of comment sections with "!!".
     """
 
     def __init__(self, html: str):
@@ -124,7 +131,8 @@ class PageTree(HTMLParser):
                 if tag in starts and (at := self.nearest(ended, stop)):
                     self.close_to(at)
             _, parent, hidden, inside = self.open[-1]
-        label = "!" * aside + ".".join([tag, *sorted(set(names))])
+        comments = aside and not COMMENT_NAMES.isdisjoint(names)
+        label = "!" * (aside + comments) + ".".join([tag, *sorted(set(names))])
         if len(self.open) < MAX_DEPTH or (aside and not parent["label"].startswith("!")):
             parent = parent["children"].setdefault(label, {"label": label, "children": {}})
         self.open.append((tag, parent, hidden or shut, inside or tag in ("article", "main")))
@@ -147,7 +155,10 @@ class PageTree(HTMLParser):
 
 
 def parse_page(html: str | None) -> dict:
-    """The tree of a page as a JSON string and its blocks as (node, text, whether in an article)."""
+    """The tree of a page as a JSON string and its blocks.
+
+    A block is (node, text, whether in an article, whether a heading, whether prose).
+    """
     page = PageTree(html or "")
     numbers: dict[int, int] = {}
 
@@ -156,7 +167,12 @@ def parse_page(html: str | None) -> dict:
         return [node["label"], [plain(c) for c in node["children"].values()]]
 
     shape = json.dumps(plain(page.root), separators=(",", ":"), ensure_ascii=False)
-    return {"shape": shape, "blocks": [{"node": numbers[id(n)], "text": t, "inside": i} for n, t, i in page.blocks]}
+    blocks = []
+    for node, text, inside in page.blocks:
+        tag = node["label"].lstrip("!").split(".")[0]
+        heading = tag in HEADINGS
+        blocks.append({"node": numbers[id(node)], "text": text, "inside": inside, "heading": heading, "prose": inside or heading or tag == "p"})
+    return {"shape": shape, "blocks": blocks}
 
 
 def align(a: list, b: list, known: dict) -> tuple[int, list]:
@@ -218,7 +234,7 @@ def slots(shape: list, wrapper: list) -> list[int]:
 
 
 def asides(shape: list) -> list[dict]:
-    """The first and last node in each marked element of a page's tree, numbered from the top."""
+    """The first and last node in each marked element of a page's tree, numbered from the top, and whether it holds comments."""
     found: list[dict] = []
 
     def walk(node: list, first: int) -> int:
@@ -226,7 +242,7 @@ def asides(shape: list) -> list[dict]:
         for c in node[1]:
             last = walk(c, last + 1)
         if node[0].startswith("!"):
-            found.append({"first": first, "last": last})
+            found.append({"first": first, "last": last, "comments": node[0].startswith("!!")})
         return last
 
     walk(shape, 0)
@@ -269,9 +285,9 @@ def host_slots(shapes: DataFrame) -> DataFrame:
     merged = parts.groupBy("host", "part").applyInPandas(merge_shapes, form)
     wrappers = merged.groupBy("host").applyInPandas(merge_shapes, form).select("host", F.col("shape").alias("wrapper"))
 
-    kind = pa.struct([("slots", pa.list_(pa.int32())), ("asides", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))])
+    kind = pa.struct([("slots", pa.list_(pa.int32())), ("asides", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("comments", pa.bool_())])))])
 
-    @F.arrow_udf("struct<slots:array<int>,asides:array<struct<first:int,last:int>>>")
+    @F.arrow_udf("struct<slots:array<int>,asides:array<struct<first:int,last:int,comments:boolean>>>")
     def place(shape: pa.Array, wrapper: pa.Array) -> pa.Array:
         pairs = ((json.loads(s), json.loads(w)) for s, w in zip(shape.to_pylist(), wrapper.to_pylist()))
         return pa.array(({"slots": slots(s, w), "asides": asides(s)} for s, w in pairs), kind)
@@ -282,10 +298,15 @@ def host_slots(shapes: DataFrame) -> DataFrame:
 def separate_pages(read: DataFrame) -> DataFrame:
     """(host, shape, blocks) of the pages of each host, near copies once.
 
-    Blocks are (node, text hash, size). Pages with the same title and longest
+    Blocks are (node, text hash, size, heading, prose). Pages with the same title and longest
     block are one page; on hosts with few pages all pairs are compared as well.
     """
-    hashed = F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), F.xxhash64(b["text"]).alias("text"), F.length(b["text"]).alias("size")))
+    hashed = F.transform(
+        "blocks",
+        lambda b: F.struct(
+            b["node"].alias("node"), F.xxhash64(b["text"]).alias("text"), F.length(b["text"]).alias("size"), b["heading"].alias("heading"), b["prose"].alias("prose")
+        ),
+    )
     pages = read.where(F.size("blocks") > 0).select("host", "title", "shape", hashed.alias("blocks"))
     longest = F.array_max(F.transform("blocks", lambda b: F.struct(b["size"], b["text"])))
     pages = pages.groupBy("host", "title", longest.alias("longest")).agg(F.min(F.struct("shape", "blocks")).alias("page"))
@@ -330,9 +351,11 @@ def extract_text(
     an empty text. Pages without a host form one host. Near copies of a page
     count once when templates are found, so repeated pages keep their text.
     """
-    kind = pa.struct([("shape", pa.string()), ("blocks", pa.list_(pa.struct([("node", pa.int32()), ("text", pa.string()), ("inside", pa.bool_())])))])
+    flags = ["inside", "heading", "prose"]
+    block = pa.struct([("node", pa.int32()), ("text", pa.string()), *[(f, pa.bool_()) for f in flags]])
+    kind = pa.struct([("shape", pa.string()), ("blocks", pa.list_(block))])
 
-    @F.arrow_udf("struct<shape:string,blocks:array<struct<node:int,text:string,inside:boolean>>>")
+    @F.arrow_udf("struct<shape:string,blocks:array<struct<node:int,text:string,inside:boolean,heading:boolean,prose:boolean>>>")
     def parsed(html: pa.Array) -> pa.Array:
         return pa.array((parse_page(h.as_py()) for h in html), kind)
 
@@ -349,10 +372,13 @@ def extract_text(
     sizes = separate.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where(F.col("n_pages") >= min_pages)
     filled = separate.join(places, ["host", "shape"]).select(
         "host",
-        F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(F.get("slots", b["node"]).alias("slot"), b["text"].alias("text"))))).alias("at"),
-    )
+        F.explode(
+            F.array_distinct(F.transform("blocks", lambda b: F.struct(F.struct(F.get("slots", b["node"]).alias("slot"), b["text"].alias("text")).alias("at"), b["prose"].alias("prose"))))
+        ).alias("found"),
+    ).select("host", "found.*")
+    needed = F.when(F.col("prose"), max(min_pages, MIN_PROSE_PAGES)).otherwise(min_pages)
     template = (
-        filled.groupBy("host", "at").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+        filled.groupBy("host", "at").agg(F.count(F.lit(1)).alias("n"), F.max("prose").alias("prose")).where(F.col("n") >= needed)
         .join(sizes, "host").where(F.col("n") >= min_share * F.col("n_pages"))
         .groupBy("host").agg(F.collect_list("at").alias("template"))
     )
@@ -363,15 +389,20 @@ def extract_text(
         same = lambda b: F.array_contains("template", F.struct(F.get("slots", b["node"]).alias("slot"), text(b).alias("text")))
         return F.when(F.col("template").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda b: ~same(b)))
 
-    # Marked elements that hold most of the varying text on most pages that have them.
+    # Marked elements that hold most of the varying text on most pages that have them. Comments may be longer than their
+    # article, so a comment section with text before it is never one of these.
     judged = separate.join(places, ["host", "shape"]).join(template, "host", "left").withColumn("blocks", varying(lambda b: b["text"]))
     held = F.transform(
         "asides",
-        lambda a: F.struct(F.get("slots", a["first"]).alias("slot"), size_of(F.filter("blocks", lambda b: within(b, a)), lambda b: b["size"]).alias("size")),
+        lambda a: F.struct(
+            F.get("slots", a["first"]).alias("slot"),
+            size_of(F.filter("blocks", lambda b: within(b, a)), lambda b: b["size"]).alias("size"),
+            (a["comments"] & F.exists("blocks", lambda b: (b["node"] < a["first"]) & ~b["heading"] & (b["size"] >= MIN_LEAD))).alias("after"),
+        ),
     )
     main = (
         judged.select("host", size_of(F.col("blocks"), lambda b: b["size"]).alias("total"), F.explode(held).alias("aside")).where("aside.size > 0")
-        .groupBy("host", "aside.slot").agg(F.avg((2 * F.col("aside.size") > F.col("total")).cast("int")).alias("share")).where("share > 0.5")
+        .groupBy("host", "aside.slot").agg(F.avg((~F.col("aside.after") & (2 * F.col("aside.size") > F.col("total"))).cast("int")).alias("share")).where("share > 0.5")
         .groupBy("host").agg(F.collect_list("slot").alias("main"))
     )
     main = settle(main, "main-elements")

@@ -185,3 +185,24 @@ def test_linear_time_score_equals_the_sum_over_all_pairs():
     pairs = sum(value[i] * value[j] * (machine.table[at[i], 1:] @ machine.table[at[j], 1:]) for i in range(4) for j in range(i))
     want = float(machine.table[at, 0] @ value + pairs)
     assert machine.margins(at, value, np.zeros(1, np.int64))[0][0] == pytest.approx(want, rel=1e-5)
+
+
+def extracted(spark, pages):
+    return {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+
+
+def test_comment_sections_go_however_long_they_are(spark):
+    # Made-up pages whose comments outweigh the article many times over.
+    texts = {i: invented(i, 30) for i in range(6)}
+    pages = [(i, "http://c.example/", f"<h1>{invented(i + 50, 4)}</h1><div><p>{t}</div><div id=comments>" + "".join(f"<p>{invented(100 * i + j, 60)}" for j in range(1, 9)) + "</div>") for i, t in texts.items()]
+    assert extracted(spark, pages) == {i: f"{invented(i + 50, 4)}\n{t}" for i, t in texts.items()}
+    # An article is kept if the page itself is marked for comments.
+    open_pages = [(i, "http://o.example/", f"<h1>{invented(i + 50, 4)}</h1><div class='post comments-open'><p>{t}</div>") for i, t in texts.items()]
+    assert extracted(spark, open_pages) == {i: f"{invented(i + 50, 4)}\n{t}" for i, t in texts.items()}
+
+
+def test_a_headline_shared_by_two_articles_stays(spark):
+    for n in (2, 3):
+        bodies = [f"{invented(1, 6)}\n{invented(2, 8)}\n{invented(10 + i, 40)}" for i in range(2)] + [f"{invented(90, 6)}\n{invented(91, 8)}\n{invented(92, 40)}"][: n - 2]
+        pages = [(i, "http://t.example/", "<div>Start page</div><h1>{}</h1><p>{}<p>{}".format(*b.split("\n"))) for i, b in enumerate(bodies)]
+        assert extracted(spark, pages) == dict(enumerate(bodies))
