@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presslens.session import new_output_dir
+from presslens.session import settle
+
+__all__ = ["frequent_items", "n_words_of", "read_table", "row_keys", "settle", "take_rows", "words_of"]
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -22,18 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    This cuts the lineage, so a lost executor costs one step, and gives later
-    joins the true size of the table.
-    """
-    spark = df.sparkSession
-    path = new_output_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def words_of(text: Column) -> Column:
     """The words of a text as an array; none for null, empty or blank texts."""
     body = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE_CHARS))

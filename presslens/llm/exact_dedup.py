@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presslens.llm.common import SPACE, read_table, row_keys, settle, take_rows
+from presslens.llm.common import SPACE, frequent_items, read_table, row_keys, settle, take_rows
 
 # Frequent digests whose winners are broadcast: a fixed bound on the broadcast table.
 MAX_HEAVY = 1000
@@ -52,9 +52,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "digests",
     )
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    frequent = rows.select(
-        F.explode(F.expr(f"approx_top_k(text_sha256, {MAX_HEAVY}, {SKETCH_ITEMS})")).alias("found")
-    ).select(F.col("found.item").alias("text_sha256"))
+    frequent = frequent_items(rows.select("text_sha256"), MAX_HEAVY, SKETCH_ITEMS).select(F.col("item").alias("text_sha256"))
     winners = settle(
         rows.join(F.broadcast(frequent), "text_sha256")
         .groupBy("text_sha256")

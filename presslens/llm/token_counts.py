@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslens.llm.common import read_table, words_of
+from presslens.llm.common import frequent_items, read_table, words_of
 
 # Words in the broadcast table, and the counters of the sketch that finds them.
 FREQUENT_WORDS = 20_000
@@ -91,8 +91,7 @@ def worker_lengths(run: str, shared: Broadcast) -> WordLengths:
 def frequent_words(docs: DataFrame, text_col: str, n: int = FREQUENT_WORDS) -> list[str]:
     """The most frequent words of the corpus by a sketch: each task sends one summary of fixed size."""
     words = docs.select(F.explode(words_of(F.col(f"`{text_col}`"))).alias("word"))
-    found = words.agg(F.expr(f"approx_top_k(word, {n}, {SKETCH_ITEMS})").alias("top")).first()["top"]
-    return [w["item"] for w in found]
+    return [r["item"] for r in frequent_items(words, n, SKETCH_ITEMS).collect()]
 
 
 def count_tokens(
