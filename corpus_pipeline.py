@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from presslens.llm import exact_dedup, mixing, piece_dropout, quality_fm, simhash
 from presslens.llm.common import read_table, settle
 
+# Column that numbers the repeats of a document in the mix; named so that no column of the documents is likely to clash.
+MIX_COPY = "mix_copy"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -29,13 +32,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources meet their target weights; ``copy`` numbers the repeats."""
-    return mixing.mix(docs, copy_col="copy")
+    """Documents repeated or left out so that sources meet their target weights; MIX_COPY numbers the repeats."""
+    return mixing.mix(docs, copy_col=MIX_COPY)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, other ones for each copy. The workers still hold what earlier stages left, so they remember fewer words."""
-    return piece_dropout.encode(docs, piece_dropout.model_file(), cache_words=300_000, copy_col="copy")
+    return piece_dropout.encode(docs, piece_dropout.model_file(), cache_words=300_000, copy_col=MIX_COPY)
 
 
 STAGES = [
