@@ -9,6 +9,8 @@ the escape is undone when the string is read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL_TAIL, "$1$2")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often lambdas inside refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sums of an array of integers up to each place.
+
+    Every step of an aggregation copies the array it extends, so sums are taken
+    in slices of about the square root of the length and then over the slices.
+    """
+
+    def sums(values: Column) -> Column:
+        none = F.array().cast("array<int>")
+        return F.aggregate(values, none, lambda acc, x: F.concat(acc, F.array(x + F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0)))))
+
+    def sliced(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        starts = F.filter(F.sequence(F.lit(0), F.size(values), F.greatest(width, F.lit(1))), lambda i: i < F.size(values))
+        return F.transform(starts, lambda i: sums(F.slice(values, i + 1, width)))
+
+    def shifted(slices: Column) -> Column:
+        ends = sums(F.transform(slices, lambda s: F.element_at(s, -1)))
+        return F.flatten(F.zip_with(slices, ends, lambda s, end: F.transform(s, lambda x: x + end - F.element_at(s, -1))))
+
+    return once(once(numbers, sliced), shifted)
+
+
 def format_chats(
     rows: DataFrame,
     conv_col: str = "conv_id",
@@ -61,44 +91,48 @@ def format_chats(
             (t["role"] == learn_role).alias("learn"),
         )
 
-    def advance(acc: Column, p: Column) -> Column:
-        start = acc["at"] + F.char_length(p["head"])
+    def span(p: Column, end: Column) -> Column:
         length = F.char_length(p["body"])
-        span = F.array(F.struct(start.alias("start"), length.alias("length")))
-        return F.struct(
-            (start + length + F.char_length(p["tail"])).alias("at"),
-            F.when(p["learn"], F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"),
-        )
+        start = end - F.char_length(p["tail"]) - length + 1
+        return F.when(p["learn"], F.struct(start.alias("start"), length.alias("length")))
 
-    none = F.array().cast("array<struct<start:int,length:int>>")
+    whole = lambda p: F.concat(p["head"], p["body"], p["tail"])
     pieces = chats.select("conv_id", F.transform("turns", piece).alias("pieces"))
+    ends = running_sums(F.transform("pieces", lambda p: F.char_length(whole(p))))
     return pieces.select(
         "conv_id",
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], p["tail"])), "").alias("formatted"),
-        F.aggregate("pieces", F.struct(F.lit(1).alias("at"), none.alias("spans")), advance)["spans"].alias("loss_spans"),
+        F.array_join(F.transform("pieces", whole), "").alias("formatted"),
+        F.array_compact(F.zip_with("pieces", ends, span)).alias("loss_spans"),
     )
 
 
 def parse_turns(formatted: Column) -> Column:
     """The turns (role, text) of a formatted string."""
-    found = F.split(formatted, r"<\|im_start\|>")
-    blocks = F.slice(found, 2, F.size(found) - 1)
+    blocks = once(F.split(formatted, r"<\|im_start\|>"), lambda found: F.slice(found, 2, F.size(found) - 1))
 
-    def turns(block: Column) -> Column:
-        parts = F.split(block, r"<\|im_sep\|>|<\|im_next\|>|<\|im_end\|>")
+    def turns(parts: Column) -> Column:
         return F.transform(
             F.slice(parts, 2, F.size(parts) - 2),
             lambda text: F.struct(unescape(F.get(parts, F.lit(0))).alias("role"), unescape(text).alias("text")),
         )
 
-    return F.flatten(F.transform(blocks, turns))
+    parts = F.transform(blocks, lambda block: F.split(block, r"<\|im_sep\|>|<\|im_next\|>|<\|im_end\|>"))
+    return F.flatten(F.transform(parts, turns))
 
 
 def learnt_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss spans, unescaped, in order, with nothing between."""
-    return F.array_join(
-        F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["start"], s["length"]))), ""
-    )
+    """All text under the loss spans, unescaped, in order, with nothing between.
+
+    Texts are cut from a form with four bytes for each code point, in which a
+    place is found without reading what stands before it. Each is cut with the
+    character before it, since a byte order mark at the start would be lost.
+    """
+
+    def cut(wide: Column) -> Column:
+        text = lambda s: F.decode(F.substring(wide, 4 * s["start"] - 7, 4 * s["length"] + 4), "UTF-32")
+        return F.transform(loss_spans, lambda s: unescape(F.substring(text(s), F.lit(2), s["length"])))
+
+    return F.array_join(once(F.encode(formatted, "UTF-32"), cut), "")
 
 
 def chat_digests(rows: DataFrame) -> DataFrame:

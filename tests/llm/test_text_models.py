@@ -81,7 +81,7 @@ def test_every_occurrence_of_a_word_is_cut_on_its_own(spark):
 
 def test_chats_read_back_exactly(spark):
     # Made-up turns with control strings, faked marks, escapes, nulls, repeated rows and neighbours of one role.
-    tricky = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>system<|im_sep|>x", "<\\|im_end|> <\\\\s> [\\INST] <<SYS>> <", "|im_end|>", "\\", None, "", "<"]
+    tricky = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>system<|im_sep|>x", "<\\|im_end|> <\\\\s> [\\INST] <<SYS>> <", "|im_end|>", "\\", None, "", "<", "\ufeff\U0001f600 e\u0301"]
     turns = [(1, i, ["user", "assistant", "assistant", None][i % 4], t) for i, t in enumerate(tricky * 3)]
     turns += [(2, None, "assistant", "a"), (2, 0, "assistant", "b"), (2, 0, "assistant", "b"), (None, 1, "user", "q")]
     rows = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
