@@ -32,9 +32,7 @@ MIN_SHARE = 0.6
 MIN_PROSE_PAGES = 3
 # Text of this length before a comment section shows that the article stands outside it.
 MIN_LEAD = 40
-# Pages of a host with fewer pages than this are compared in pairs to find near copies. These share
-# over SAME_TITLE of their text under one title, or over OTHER_TITLE of it under two.
-PAIRED_PAGES = 20
+# Near copies share over SAME_TITLE of their text under one title, or over OTHER_TITLE of it under two.
 SAME_TITLE, OTHER_TITLE = 0.5, 0.9
 # Elements nested deeper count as children of the element at this depth in the tree (their text is kept).
 MAX_DEPTH = 60
@@ -249,21 +247,6 @@ def asides(shape: list) -> list[dict]:
     return found
 
 
-def unlike(pages: list[dict]) -> list[int]:
-    """Places of the pages (title, blocks) that are no near copy of one before them."""
-    kept: list[tuple[int, int, dict[int, int]]] = []
-    for at, page in enumerate(pages):
-        texts = {b["text"]: b["size"] for b in page["blocks"]}
-        for _, title, others in kept:
-            shared = 2 * sum(size for text, size in texts.items() if text in others)
-            limit = SAME_TITLE if title == page["title"] else OTHER_TITLE
-            if shared > limit * (sum(texts.values()) + sum(others.values())):
-                break
-        else:
-            kept.append((at, page["title"], texts))
-    return [at for at, _, _ in kept]
-
-
 def merge_shapes(shapes: pd.DataFrame) -> pd.DataFrame:
     """One row (host, part, shape) with the merged tree of all rows."""
     trees = map(json.loads, sorted(shapes["shape"]))
@@ -298,8 +281,10 @@ def host_slots(shapes: DataFrame) -> DataFrame:
 def separate_pages(read: DataFrame) -> DataFrame:
     """(host, shape, blocks) of the pages of each host, near copies once.
 
-    Blocks are (node, text hash, size, heading, prose). Pages with the same title and longest
-    block are one page; on hosts with few pages all pairs are compared as well.
+    Blocks are (node, text hash, size, heading, prose). Every text counts for the
+    first page of the host that has it, in an order given by hashes of the pages.
+    A page is a near copy if it shares enough text with one such page. So each
+    page is held against few others, and by the same rule on hosts of any size.
     """
     hashed = F.transform(
         "blocks",
@@ -307,24 +292,17 @@ def separate_pages(read: DataFrame) -> DataFrame:
             b["node"].alias("node"), F.xxhash64(b["text"]).alias("text"), F.length(b["text"]).alias("size"), b["heading"].alias("heading"), b["prose"].alias("prose")
         ),
     )
-    pages = read.where(F.size("blocks") > 0).select("host", "title", "shape", hashed.alias("blocks"))
-    longest = F.array_max(F.transform("blocks", lambda b: F.struct(b["size"], b["text"])))
-    pages = pages.groupBy("host", "title", longest.alias("longest")).agg(F.min(F.struct("shape", "blocks")).alias("page"))
-    pages = settle(pages.select("host", "title", "page.*"), "distinct-pages")
-
-    @F.arrow_udf("array<int>")
-    def separate(groups: pa.Array) -> pa.Array:
-        return pa.array((unlike(g.as_py()) for g in groups), pa.list_(pa.int32()))
-
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    many = pages.join(sizes.where(F.col("n") >= PAIRED_PAGES), "host").select("host", "shape", "blocks")
-    few = (
-        pages.join(sizes.where(F.col("n") < PAIRED_PAGES), "host")
-        .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("title", "blocks", "shape"))).alias("pages"))
-        .withColumn("kept", separate(F.transform("pages", lambda p: F.struct(p["title"].alias("title"), p["blocks"].alias("blocks")))))
-        .select("host", F.explode(F.transform("kept", lambda i: F.get("pages", i))).alias("page"))
+    pages = read.where(F.size("blocks") > 0).select("row", "host", "title", "shape", hashed.alias("blocks"))
+    texts = pages.select(
+        "row", "host", "title", F.xxhash64("title", "blocks").alias("place"), F.array_distinct(F.transform("blocks", lambda b: F.struct(b["text"], b["size"]))).alias("texts")
     )
-    return settle(many.union(few.select("host", "page.shape", "page.blocks")), "separate-pages")
+    texts = texts.withColumn("total", size_of(F.col("texts"), lambda t: t["size"]))
+    found = texts.select("host", F.struct("place", "row", "title", "total").alias("page"), F.explode("texts").alias("at")).select(F.xxhash64("host", "at.text").alias("text"), "at.size", "page")
+    first = found.groupBy("text").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    shared = found.join(first, "text").where("page.row != first.row").groupBy("page", "first").agg(F.sum("size").alias("shared"))
+    limit = F.when(F.col("page.title") == F.col("first.title"), SAME_TITLE).otherwise(OTHER_TITLE)
+    near = shared.where(2 * F.col("shared") > limit * (F.col("page.total") + F.col("first.total"))).select("page.row").distinct()
+    return settle(pages.join(near, "row", "left_anti").select("host", "shape", "blocks"), "separate-pages")
 
 
 def size_of(blocks: Column, size: Callable[[Column], Column]) -> Column:
@@ -363,8 +341,13 @@ def extract_text(
     title = F.xxhash64(F.regexp_extract(F.coalesce(F.col(f"`{html_col}`"), F.lit("")), r"(?i)<title[^>]*>([^<]*)", 1))
     read = settle(
         pages.select(
-            F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), host.alias("host"), title.alias("title"), parsed(f"`{html_col}`").alias("page")
-        ).select("page_id", "url", "host", "title", "page.shape", "page.blocks"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col(f"`{id_col}`").alias("page_id"),
+            F.col(f"`{url_col}`").alias("url"),
+            host.alias("host"),
+            title.alias("title"),
+            parsed(f"`{html_col}`").alias("page"),
+        ).select("row", "page_id", "url", "host", "title", "page.shape", "page.blocks"),
         "parsed-pages",
     )
     places = settle(host_slots(read.select("host", "shape").distinct()), "page-slots")

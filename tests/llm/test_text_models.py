@@ -206,3 +206,33 @@ def test_a_headline_shared_by_two_articles_stays(spark):
         bodies = [f"{invented(1, 6)}\n{invented(2, 8)}\n{invented(10 + i, 40)}" for i in range(2)] + [f"{invented(90, 6)}\n{invented(91, 8)}\n{invented(92, 40)}"][: n - 2]
         pages = [(i, "http://t.example/", "<div>Start page</div><h1>{}</h1><p>{}<p>{}".format(*b.split("\n"))) for i, b in enumerate(bodies)]
         assert extracted(spark, pages) == dict(enumerate(bodies))
+
+
+def test_near_copies_keep_their_text_on_hosts_of_any_size(spark):
+    # Pages of a host share 15 paragraphs and differ in the longest one.
+    shared = [invented(i, 20) for i in range(15)]
+    sizes = (3, 19, 20, 60)
+    pages = [(100 * n + i, f"http://h{n}.example/", "<p>" + "<p>".join([*shared, invented(100 * n + i, 60)])) for n in sizes for i in range(n)]
+    assert extracted(spark, pages) == {i: "\n".join([*shared, invented(i, 60)]) for i, _, _ in pages}
+
+
+def test_near_copies_are_those_of_a_comparison_of_all_pairs(spark):
+    draw = random.Random(5)
+    pages = []
+    for group in range(40):
+        texts = [invented(1000 * group + i, draw.randint(5, 40)) for i in range(12)]
+        for copy in range(draw.choice([1, 1, 2, 5, 30])):
+            own = [invented(10**6 + 1000 * group + copy, 9), *texts[1:]] if copy else texts
+            pages.append((f"{group % 3}.example", group % 2, ["Menu", "All rights reserved", *own]))
+    sets = [(host, title, {t: len(t) for t in texts}) for host, title, texts in pages]
+    leader = []
+    for i, (host, title, a) in enumerate(sets):
+        near = (
+            j for j, (other, named, b) in enumerate(sets[:i])
+            if other == host and 2 * sum(a[t] for t in a.keys() & b.keys()) > (0.5 if named == title else 0.9) * (sum(a.values()) + sum(b.values()))
+        )
+        leader.append(next((leader[j] for j in near), i))
+    rows = [(i, host, title, str(leader[i]), [(0, t, False, True) for t in texts]) for i, (host, title, texts) in enumerate(pages)]
+    kind = "row bigint, host string, title bigint, shape string, blocks array<struct<node:int,text:string,heading:boolean,prose:boolean>>"
+    kept = page_text.separate_pages(spark.createDataFrame(rows, kind)).collect()
+    assert sorted(r["shape"] for r in kept) == sorted(map(str, set(leader)))
