@@ -34,6 +34,8 @@ MIN_PROSE_PAGES = 3
 MIN_LEAD = 40
 # Near copies share over SAME_TITLE of their text under one title, or over OTHER_TITLE of it under two.
 SAME_TITLE, OTHER_TITLE = 0.5, 0.9
+# Equal pages are told apart by a number below this.
+PLACE_ROWS = 2**20
 # Elements nested deeper count as children of the element at this depth in the tree (their text is kept).
 MAX_DEPTH = 60
 PARTS = 64
@@ -293,15 +295,18 @@ def separate_pages(read: DataFrame) -> DataFrame:
         ),
     )
     pages = read.where(F.size("blocks") > 0).select("row", "host", "title", "shape", hashed.alias("blocks"))
-    texts = pages.select(
-        "row", "host", "title", F.xxhash64("title", "blocks").alias("place"), F.array_distinct(F.transform("blocks", lambda b: F.struct(b["text"], b["size"]))).alias("texts")
-    )
-    texts = texts.withColumn("total", size_of(F.col("texts"), lambda t: t["size"]))
-    found = texts.select("host", F.struct("place", "row", "title", "total").alias("page"), F.explode("texts").alias("at")).select(F.xxhash64("host", "at.text").alias("text"), "at.size", "page")
-    first = found.groupBy("text").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = found.join(first, "text").where("page.row != first.row").groupBy("page", "first").agg(F.sum("size").alias("shared"))
-    limit = F.when(F.col("page.title") == F.col("first.title"), SAME_TITLE).otherwise(OTHER_TITLE)
-    near = shared.where(2 * F.col("shared") > limit * (F.col("page.total") + F.col("first.total"))).select("page.row").distinct()
+    # A page's place in the order: a hash of its content, with the last bits from its row, so equal pages differ.
+    content, number = F.xxhash64("title", "blocks"), F.xxhash64("row")
+    place = content.bitwiseAND(F.lit(-PLACE_ROWS)).bitwiseOR(number.bitwiseAND(F.lit(PLACE_ROWS - 1)))
+    texts = pages.select("row", "host", "title", place.alias("place"), F.array_distinct(F.transform("blocks", lambda b: F.struct(b["text"], b["size"]))).alias("texts"))
+    found = texts.select("row", "place", "host", F.explode("texts").alias("at")).select("row", "place", F.xxhash64("host", "at.text").alias("text"), "at.size")
+    first = found.groupBy("text").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("text", "first")
+    shared = found.select("row", "text", "size").join(first, "text").groupBy("row", "first").agg(F.sum("size").alias("shared"))
+    own = texts.select("row", "place", "title", size_of(F.col("texts"), lambda t: t["size"]).alias("total"))
+    other = own.select(F.col("place").alias("first"), F.col("title").alias("first_title"), F.col("total").alias("first_total"))
+    limit = F.when(F.col("title") == F.col("first_title"), SAME_TITLE).otherwise(OTHER_TITLE)
+    pairs = shared.join(own, "row").where("place != first").join(other, "first")
+    near = pairs.where(2 * F.col("shared") > limit * (F.col("total") + F.col("first_total"))).select("row").distinct()
     return settle(pages.join(near, "row", "left_anti").select("host", "shape", "blocks"), "separate-pages")
 
 
@@ -349,6 +354,7 @@ def extract_text(
             parsed(f"`{html_col}`").alias("page"),
         ).select("row", "page_id", "url", "host", "title", "page.shape", "page.blocks"),
         "parsed-pages",
+        compression="zstd",
     )
     places = settle(host_slots(read.select("host", "shape").distinct()), "page-slots")
     separate = separate_pages(read)
