@@ -79,3 +79,29 @@ def test_svm_weights_match_a_dense_solution(spark):
             a = data[y * (data @ w) < 1]
             w = np.linalg.solve(np.eye(5) + 2 * a.T @ a, 2 * a.T @ y[y * (data @ w) < 1])
         assert got[k] == pytest.approx(w, abs=1e-3)
+
+
+def uneven_rows(spark):
+    """Made-up sparse rows: a few terms stand in most of them, the others in few."""
+    pick = np.random.default_rng(7)
+    share = 1 / np.arange(1, 301)
+    rows = []
+    for _ in range(3000):
+        at = np.flatnonzero(pick.random(300) < share * 0.9)
+        rows.append((float(pick.integers(0, 3)), at.tolist(), np.ones(len(at)).tolist()))
+    return spark.createDataFrame(rows, "label double, indices array<int>, values array<double>").repartition(5).persist()
+
+
+def test_each_svm_step_sends_one_gradient_to_the_driver(spark, monkeypatch):
+    sent, collect = [], type(spark.range(1)).collect
+
+    def counting(frame):
+        found = collect(frame)
+        sent.append(len(found))
+        return found
+
+    rows = uneven_rows(spark)
+    monkeypatch.setattr(type(rows), "collect", counting)
+    linear.squared_hinge_weights(rows, 300, 3, 1.0)
+    rows.unpersist()
+    assert set(sent) == {1}
