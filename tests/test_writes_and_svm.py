@@ -92,7 +92,7 @@ def uneven_rows(spark):
     return spark.createDataFrame(rows, "label double, indices array<int>, values array<double>").repartition(5).persist()
 
 
-def test_each_svm_step_sends_one_gradient_to_the_driver(spark, monkeypatch):
+def test_svm_takes_few_steps_and_each_sends_one_gradient_to_the_driver(spark, monkeypatch):
     sent, collect = [], type(spark.range(1)).collect
 
     def counting(frame):
@@ -105,3 +105,4 @@ def test_each_svm_step_sends_one_gradient_to_the_driver(spark, monkeypatch):
     linear.squared_hinge_weights(rows, 300, 3, 1.0)
     rows.unpersist()
     assert set(sent) == {1}
+    assert len(sent) < 60
