@@ -232,8 +232,8 @@ def analyzer_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.articles(spark, data_dir).where(F.col("article").isNotNull()).select("idx", "article")
     )
     toks = rows.select("idx", without_words(analyser_tokens(clean_text("article")), stop).alias("_tok"))
-    pairs = toks.select("idx", bigrams(F.col("_tok")).alias("_b"))
-    return pairs.select("idx", F.posexplode("_b").alias("_p", "bigram")).select(
+    # Exploding the expression, not a column made of it, keeps the texts from being cut into words several times.
+    return toks.select("idx", F.posexplode(bigrams("_tok")).alias("_p", "bigram")).select(
         "idx", (F.col("_p") + 1).cast("int").alias("position"), "bigram"
     )
 

@@ -94,3 +94,11 @@ def test_parse_published_at_is_strict(spark):
         dates.month_start("ts").alias("a"), dates.month_end("ts").alias("b")
     ).first()
     assert months["a"] == datetime.date(2020, 2, 1) and months["b"] == datetime.date(2020, 2, 29)
+
+
+def test_each_word_is_looked_up_in_a_set_of_stopwords(spark, capsys):
+    stop = [f"w{i}" for i in range(50)]
+    frame = spark.createDataFrame([(["w1", "kept", "w49", "w50"],)], "t array<string>").select(text.without_words("t", stop).alias("t"))
+    assert frame.first().t == ["kept", "w50"]
+    frame.explain()
+    assert "INSET" in capsys.readouterr().out
