@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from presslens import schema
 from presslens.operators import features, naive_bayes
-from presslens.session import checkpoint, small_list
+from presslens.session import checkpoint, settle, small_list
 
 
 @dataclass
@@ -52,7 +52,7 @@ def fit(
     docs: DataFrame, stop: list[str], ngram: str = "1-2", alpha: float = 0.5, max_features: int = schema.MAX_FEATURES
 ) -> TextClassifier:
     """Fit vectoriser and classifier on documents (idx, publication, clean_text)."""
-    counts = checkpoint(features.term_counts(docs, stop, ngram))
+    counts = settle(features.term_counts(docs, stop, ngram), "term-counts")
     labels = checkpoint(docs.select("idx", "publication"))
     vocab = features.with_idf(features.vocabulary(counts, max_features), labels.count())
     vocab = checkpoint(vocab.select("term", "column_index", "idf"))

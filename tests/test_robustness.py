@@ -79,3 +79,12 @@ def test_sections_follow_the_split_laws(spark):
     got = robustness.section_classification(spark, data_dir).persist()
     assert rows_of(got.select(columns)) == want
     assert got.where("least(accuracy, macro_f1, majority_share) < 0 OR greatest(accuracy, macro_f1, majority_share) > 1").count() == 0
+
+
+def test_terms_are_counted_inside_each_document_without_a_hash_table(spark, capsys):
+    frame = spark.createDataFrame([(1, "aa bb aa cc aa bb"), (2, ""), (3, "cc")], "idx bigint, clean_text string")
+    counts = term_counts(frame, ["cc"], "1-2")
+    assert sorted(map(tuple, counts.collect())) == [(1, "aa", 3), (1, "aa aa", 1), (1, "aa bb", 2), (1, "bb", 2), (1, "bb aa", 1)]
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and "Exchange" not in plan
