@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.operators.features import l2_normalise
-from presslens.session import bounded_broadcast, checkpoint
+from presslens.session import bounded_broadcast, checkpoint, settle
 
 
 def most_frequent(stats: DataFrame, group: str, n: int) -> DataFrame:
@@ -38,10 +38,12 @@ def fit_and_predict(
 ) -> tuple[DataFrame, DataFrame]:
     """Predictions for the test documents of every group, and the summed train weights behind them.
 
-    ``docs`` has group, idx, label and part; ``counts`` has idx, term and count.
+    ``docs`` has group, idx, label and part; ``counts`` has idx, term and count. It may
+    have the columns of ``docs`` too, which saves a shuffle of all terms.
     Returns (group, idx, label, predicted) and (group, label, term, s).
     """
-    counts = checkpoint(counts.join(docs, "idx"))
+    known = {group, label, "part"} <= set(counts.columns)
+    counts = settle(counts if known else counts.join(docs, "idx"), "term-counts", "zstd")
     sizes = docs.where("part = 'train'").groupBy(group, label).agg(F.count(F.lit(1)).alias("_docs"))
     n_train = sizes.groupBy(group).agg(F.sum("_docs").alias("_n_train"))
     stats = checkpoint(
@@ -50,7 +52,7 @@ def fit_and_predict(
     idf = F.log((1.0 + F.col("_n_train")) / (1.0 + F.col("df"))) + 1.0
     vocab = checkpoint(most_frequent(stats, group, max_features).join(F.broadcast(n_train), group).select(group, "term", idf.alias("idf")))
     raw = counts.join(bounded_broadcast(vocab), [group, "term"]).withColumn("raw", F.col("count") * F.col("idf"))
-    weights = checkpoint(l2_normalise(raw).select(group, "idx", label, "part", "term", "weight"))
+    weights = settle(l2_normalise(raw).select(group, "idx", label, "part", "term", "weight"), "term-weights")
 
     sums = checkpoint(weights.where("part = 'train'").groupBy(group, label, "term").agg(F.sum("weight").alias("s")))
     n_terms = vocab.groupBy(group).agg(F.count(F.lit(1)).alias("_n_terms"))

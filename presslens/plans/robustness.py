@@ -114,7 +114,8 @@ def section_classification(spark: SparkSession, data_dir: str, n_telling: int =
     stop = stopword_list(spark, data_dir, ("base", "extra"))
     docs = section_rows(tables.articles(spark, data_dir))
     parts = checkpoint(split.stratified_split(docs, schema.TEST_SHARE, schema.SEED, within=("section",)))
-    counts = features.term_counts(docs, stop, NGRAM)
+    texts = docs.select("idx", "clean_text").join(parts, "idx")
+    counts = features.term_counts(texts, stop, NGRAM, keep=("section", "publication", "part"))
     told, sums = grouped_classifier.fit_and_predict(counts, parts, "section", ALPHA, schema.MAX_FEATURES)
     telling = lexicon.distinctiveness(sums.withColumnRenamed("s", "n"), ["section"])
     lexicon.top_terms(telling, ["section", "publication"], n_telling, "score").write.parquet(
