@@ -187,7 +187,7 @@ def _ablation(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
         docs = texts.where(F.col("variant") == variant).join(parts.select("idx", "part"), "idx").select(
             "idx", "publication", F.col("text").alias("clean_text"), "part"
         )
-        m = cl.fit_text_model(docs, stop, TUNED_NGRAM)
+        m = cl.fit_text_model(settle(docs, "ablation-texts"), stop, TUNED_NGRAM)
         if model == "nb":
             pred = cl.naive_bayes_run(m, TUNED_ALPHA).predictions
         else:
