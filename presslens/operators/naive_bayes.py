@@ -3,8 +3,8 @@
 The model is two small tables: class priors (unsmoothed, n_c / N) and per
 class-term log-probabilities with additive smoothing. Fitting is two
 aggregates over the weights; prediction joins the test weights with the
-broadcast model (classes x vocabulary rows, bounded by the vocabulary cap)
-and sums per document, staying in the idx partitioning of the weights.
+broadcast model (a row for each vocabulary term, a column for each class) and
+sums per document, staying in the idx partitioning of the weights.
 """
 
 from __future__ import annotations
@@ -57,16 +57,18 @@ def predict(
 ) -> DataFrame:
     """(idx, label, predicted): argmax of log prior + sum of weight * log_theta, ties to the smallest class."""
     prior = checkpoint(prior)
-    model = bounded_broadcast(checkpoint(loglik.select(F.col(label).alias("_cls"), "term", "log_theta")))
-    scores = (
-        test_weights.join(model, "term")
-        .groupBy("idx", "_cls")
-        .agg(F.sum(F.col("weight") * F.col("log_theta")).alias("_s"))
-        .join(F.broadcast(prior.select(F.col(label).alias("_cls"), "log_prior")), "_cls")
-        .withColumn("_score", F.col("_s") + F.col("log_prior"))
+    classes = [(r[label], r["log_prior"]) for r in prior.where(F.col(label).isNotNull()).collect()]
+    # One row for each term, with a column for each class, so a document's terms are not multiplied by the classes.
+    theta = [F.sum(F.when(F.col(label) == c, F.col("log_theta"))).alias(f"_t{i}") for i, (c, _) in enumerate(classes)]
+    model = bounded_broadcast(checkpoint(loglik.groupBy("term").agg(*theta)))
+    scores = test_weights.join(model, "term").groupBy("idx").agg(
+        *[F.sum(F.col("weight") * F.col(f"_t{i}")).alias(f"_s{i}") for i in range(len(classes))]
     )
-    best = Window.partitionBy("idx").orderBy(F.desc("_score"), F.asc("_cls"))
-    top = scores.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).select("idx", F.col("_cls").alias("_pred"))
+    costs = [
+        F.when(F.col(f"_s{i}").isNotNull(), F.struct((-F.col(f"_s{i}") - F.lit(p)).alias("cost"), F.lit(c).alias("cls")))
+        for i, (c, p) in enumerate(classes)
+    ]
+    top = scores.select("idx", F.array_min(F.array(*costs))["cls"].alias("_pred"))
     fallback = best_prior_class(prior, label)
     return test_docs.select("idx", label).join(top, "idx", "left").select(
         "idx", label, F.coalesce("_pred", F.lit(fallback)).alias("predicted")

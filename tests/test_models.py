@@ -151,3 +151,15 @@ def test_principal_components_match_dense_eigen(spark):
     centred = (x - x.mean(axis=0)) @ comp.vectors[:, :2]
     for i in range(n_docs):
         assert np.allclose(coords[i], centred[i], atol=1e-9)
+
+
+def test_scoring_does_not_multiply_terms_by_classes(spark, capsys):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "idx long, publication string")
+    weights = spark.createDataFrame([(1, "x", 1.0), (2, "y", 1.0)], "idx long, term string, weight double")
+    prior = spark.createDataFrame([("a", math.log(0.5)), ("b", math.log(0.5))], "publication string, log_prior double")
+    theta = [("a", "x", -0.1), ("a", "y", -2.0), ("b", "x", -2.0), ("b", "y", -0.1)]
+    told = naive_bayes.predict(weights, docs, prior, spark.createDataFrame(theta, "publication string, term string, log_theta double"))
+    # The third document has no known term, and both classes are as frequent.
+    assert sorted(map(tuple, told.collect())) == [(1, "a", "a"), (2, "b", "b"), (3, "b", "a")]
+    told.explain()
+    assert "Window" not in capsys.readouterr().out
