@@ -15,6 +15,7 @@ import pytest
 import regex
 
 from presslens.operators import naive_bayes, pca, split, tuning
+from presslens.plans.classification import fit_text_model
 
 WORDS = ["alpha", "beta", "gamma", "delta", "market", "stock", "film", "music", "vote", "senate", "rain", "storm"]
 TOPICS = {"biz": ["market", "stock", "alpha"], "arts": ["film", "music", "beta"], "pol": ["vote", "senate", "gamma"]}
@@ -163,3 +164,14 @@ def test_scoring_does_not_multiply_terms_by_classes(spark, capsys):
     assert sorted(map(tuple, told.collect())) == [(1, "a", "a"), (2, "b", "b"), (3, "b", "a")]
     told.explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_vocabulary_is_learnt_from_training_texts_without_joining_their_terms(spark, capsys):
+    rows = [(1, "a", "red red blue", "train"), (2, "b", "blue green", "train"), (3, "a", "red pink", "test")]
+    m = fit_text_model(spark.createDataFrame(rows, "idx long, publication string, clean_text string, part string"), [])
+    assert [tuple(r) for r in m.vocab.select("term", "tf", "df").orderBy("column_index").collect()] == [("blue", 2, 2), ("red", 2, 1), ("green", 1, 1)]
+    train = m.weights_of("train")
+    assert sorted((r["idx"], r["term"]) for r in train.collect()) == [(1, "blue"), (1, "red"), (2, "blue"), (2, "green")]
+    assert [(r["idx"], r["term"], r["weight"]) for r in m.weights_of("test").collect()] == [(3, "red", 1.0)]
+    train.explain()
+    assert "LeftSemi" not in capsys.readouterr().out
