@@ -123,8 +123,9 @@ def cv_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3,
 
 
 def _vectors(m: cl.TextModel, ngram: str, stop: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Features of the training and the test part, written once, since solvers and scores read them again and again."""
     docs = features_terms_column(m.docs, stop, ngram)
-    vec = linear.vectorise(docs, m.vocab).select("idx", "publication", "part", "features")
+    vec = settle(linear.vectorise(docs, m.vocab).select("idx", "publication", "part", "features"), "feature-vectors")
     train = linear.sized_for_iterations(vec.where(F.col("part") == "train"), m.n_train)
     return train, vec.where(F.col("part") == "test")
 
@@ -222,7 +223,7 @@ def _model_rows(spark: SparkSession, data_dir: str, set_name: str, text_column:
             pred = cl.naive_bayes_run(m, TUNED_ALPHA).predictions
         else:
             pred = svm_run(m, TUNED_NGRAM, stop, _train_classes(m))
-        s = evaluate.scores(pred).first()
+        s = evaluate.scores(checkpoint(pred)).first()
         rows.append((name, int(base["n_test"]), float(s["accuracy"]), float(s["macro_f1"]), float(base["baseline"])))
     return rows
 

@@ -157,3 +157,16 @@ def test_sketches_stay_close_to_exact_values(spark):
     for r in words.approx_word_count_quantiles(spark, folder).collect():
         mine = sorted(counts[r["publication"]])
         assert r["word_count"] == mine[math.ceil(r["p"] * len(mine)) - 1]
+
+
+def test_solver_and_scores_read_features_that_are_written_once(spark, capsys):
+    docs = spark.createDataFrame(
+        [(1, "a", "market stock", "train"), (2, "b", "film music", "train"), (3, "b", "film stock", "test")],
+        "idx long, publication string, clean_text string, part string",
+    )
+    model = classification.fit_text_model(docs, [], "1-2")
+    train, test = experiments._vectors(model, "1-2", [])
+    assert [r["idx"] for r in test.collect()] == [3] and train.count() == 2
+    test.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+    train.unpersist()
