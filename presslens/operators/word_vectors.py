@@ -8,8 +8,11 @@ together. A text's vector is the weighted sum of those of its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,30 +24,51 @@ from presslens.session import bounded_broadcast, checkpoint
 SIZE = 200
 # Words on each side that count as near.
 WINDOW = 5
+# Texts whose pairs of words a task holds at a time.
+TEXTS_AT_ONCE = 1000
 # Weak components are of little use for classification, so a residual of this share of the first is enough.
 TOLERANCE = 0.02
 
 
-def near_counts(docs: DataFrame, stop: list[str], window: int = WINDOW) -> DataFrame:
-    """(a, b, n): how often words a and b stand within ``window`` places of each other, in either order."""
-    toks = docs.select(analyser_terms("clean_text", stop).alias("_tok")).withColumn("_size", F.size("_tok"))
-
-    def apart(d: int) -> F.Column:
-        n = F.greatest(F.col("_size") - d, F.lit(0))
-        return F.zip_with(F.slice("_tok", 1, n), F.slice("_tok", d + 1, n), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-
-    pairs = toks.select(F.inline(F.concat(*[apart(d) for d in range(1, window + 1)])))
-    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    both = counts.unionByName(counts.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
-    return both.groupBy("a", "b").agg(F.sum("n").alias("n"))
+def near_counts(docs: DataFrame, stop: list[str], vocab: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(idx, column_index, n): how often two vocabulary words stand within ``window`` places of each other, in either order.
 
-
-def mutual_information(near: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(idx, column_index, weight): positive pointwise mutual information of vocabulary words, idx being a word's column."""
-    known = vocab.select("term", "column_index")
-    a = bounded_broadcast(known.select(F.col("term").alias("a"), F.col("column_index").alias("idx")))
-    b = bounded_broadcast(known.select(F.col("term").alias("b"), "column_index"))
-    counts = checkpoint(near.join(a, "a").join(b, "b").select("idx", "column_index", "n"))
+    Both words are given by their columns. Other words keep their places in the
+    text. Tasks count the pairs of some texts at a time as numbers, so only
+    counts are shuffled, each pair in one order.
+    """
+    rows = vocab.select("column_index", "term").orderBy("column_index").collect()
+    shared, n_words = docs.sparkSession.sparkContext.broadcast([r["term"] for r in rows]), max(len(rows), 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(shared.value, pa.string())
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = batch.column(0).slice(at, TEXTS_AT_ONCE)
+                word = pc.fill_null(pc.index_in(texts.flatten(), value_set=known), -1).to_numpy().astype(np.int64)
+                text = np.repeat(np.arange(len(texts)), pc.fill_null(texts.value_lengths(), 0).to_numpy())
+                pairs = []
+                for d in range(1, window + 1):
+                    a, b = word[:-d], word[d:]
+                    near = (text[:-d] == text[d:]) & (a >= 0) & (b >= 0)
+                    pairs.append(np.minimum(a, b)[near] * n_words + np.maximum(a, b)[near])
+                pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"pair": pair, "n": n})
+
+    toks = docs.select(analyser_terms("clean_text", stop).alias("_tok"))
+    counts = toks.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    low, high = F.floor(F.col("pair") / n_words).cast("int"), (F.col("pair") % n_words).cast("int")
+    placed = counts.select(low.alias("a"), high.alias("b"), "n")
+    # A word near itself counts from both sides.
+    sides = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", (2 * F.col("n")).alias("n")))).otherwise(
+        F.array(F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
+    )
+    return placed.select(F.inline(sides)).toDF("idx", "column_index", "n")
+
+
+def mutual_information(near: DataFrame) -> DataFrame:
+    """(idx, column_index, weight): positive pointwise mutual information of counted neighbours."""
+    counts = checkpoint(near)
     alone = checkpoint(counts.groupBy("idx").agg(F.sum("n").alias("m")))
     total = alone.agg(F.sum("m")).first()[0] or 0
     sizes = [bounded_broadcast(alone.select(F.col("idx").alias(c), F.col("m").alias(f"m_{c}"))) for c in ("idx", "column_index")]
@@ -61,7 +85,7 @@ def learn(docs: DataFrame, stop: list[str], vocab: DataFrame, size: int = SIZE)
     """
     n_words = vocab.count()
     vectors = np.zeros((n_words, min(size, n_words)))
-    information = checkpoint(mutual_information(near_counts(docs, stop), vocab))
+    information = checkpoint(mutual_information(near_counts(docs, stop, vocab)))
     found = principal_components(information, n_words, n_words, vectors.shape[1], tol=TOLERANCE)
     # The square root of the singular values keeps strong components from hiding the others.
     vectors[:, : found.vectors.shape[1]] = found.vectors * found.eigenvalues**0.25

@@ -46,3 +46,12 @@ def test_text_vectors_have_length_one_or_are_zero(spark):
     weights = spark.createDataFrame([(1, 0, 1.0), (1, 1, 0.5), (3, 2, 7.0)], "idx int, column_index int, weight double")
     got = {r["idx"]: r["features"].toArray().tolist() for r in word_vectors.text_vectors(docs, weights, vectors).collect()}
     assert got == {1: pytest.approx([3 / 13**0.5, 2 / 13**0.5]), 2: [0, 0], 3: pytest.approx([0.5**0.5, 0.5**0.5])}
+
+
+def test_neighbours_are_counted_as_numbers_in_any_slice_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "TEXTS_AT_ONCE", 2)
+    texts = ["aa bb cc", "aa xx bb", "", "aa aa", "cc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "idx int, clean_text string").coalesce(1)
+    vocab = spark.createDataFrame([("aa", 0), ("bb", 1), ("cc", 2)], "term string, column_index int")
+    near = word_vectors.near_counts(docs, [], vocab, window=1)
+    assert sorted(map(tuple, near.collect())) == [(0, 0, 2), (0, 1, 1), (1, 0, 1), (1, 2, 1), (2, 1, 1)]
