@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from presslens.operators import naive_bayes, pca, split, tuning
 from presslens.plans.classification import fit_text_model
@@ -154,6 +155,30 @@ def test_principal_components_match_dense_eigen(spark):
         assert np.allclose(coords[i], centred[i], atol=1e-9)
 
 
+def test_principal_components_work_the_weights_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def weight(i):
+        seen.add(1)
+        return float(i % 7)
+
+    entries = spark.range(40).select((F.col("id") % 10).alias("idx"), (F.col("id") % 4).cast("int").alias("column_index"), weight("id").alias("weight"))
+    pca.principal_components(entries, 10, 4, k=2)
+    assert seen.value == 40
+
+
+def test_well_filled_rows_give_the_same_product(monkeypatch):
+    rng = np.random.default_rng(3)
+    x, q = rng.random((9, 5)), rng.random((5, 3))
+    for share in (0.0, 2.0):
+        monkeypatch.setattr(pca, "DENSE_SHARE", share)
+        monkeypatch.setattr(pca, "SLICE_CELLS", 20)
+        acc = np.ones((5, 3))
+        pca._add_product(acc, q, np.full(9, 5), np.tile(np.arange(5), 9), x.ravel())
+        assert np.allclose(acc, 1 + x.T @ x @ q)
+
+
 def test_scoring_does_not_multiply_terms_by_classes(spark, capsys):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "idx long, publication string")
     weights = spark.createDataFrame([(1, "x", 1.0), (2, "y", 1.0)], "idx long, term string, weight double")
