@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, other ones for each copy. The workers still hold what earlier stages left, so they remember fewer words."""
-    return piece_dropout.encode(docs, piece_dropout.model_file(), cache_words=300_000, copy_col=MIX_COPY)
+    return piece_dropout.encode(docs, piece_dropout.model_file(), copy_col=MIX_COPY)
 
 
 STAGES = [

@@ -5,23 +5,19 @@ dropout rate. A hash of (seed, document, copy, place of the word) decides, so
 every occurrence of a word is cut on its own, a text gets another segmentation
 with each seed, reruns give the same one, and every one decodes to the text.
 
-The pieces of a word depend only on which of its merges are skipped. A worker
-remembers them by that, and draws the distance to the next skipped merge.
+Thousands of words take their merges side by side: a column of an array holds
+the characters of one word, and each round does the best merge of every column.
 """
 
 from __future__ import annotations
 
-import gc
 import os
-import re
 import uuid
-from array import array
-from collections.abc import Container, Hashable, Iterator
-from contextlib import contextmanager
+from collections.abc import Container, Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import repeat
+from itertools import count
 from math import log
-from operator import add, itemgetter
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,26 +29,68 @@ from presslens.llm.common import read_table
 
 DROPOUT = 0.1
 SEED = 17
-# Units a worker remembers, and as many with skipped merges, before it starts afresh, which bounds its memory.
-CACHE_WORDS = 900_000
-# Units up to this many characters are remembered.
+# Characters of the texts that are encoded together; a longer text is encoded alone.
+GROUP_CHARS = 1_000_000
+# Units that take their merges side by side.
+COLUMNS = 16384
+# Units of more characters are merged one by one, with a heap.
 SHORT = 64
-# The rank of a pair that is no piece.
-NO_RANK = 1 << 30
 # Multiplier and increment of the generator that draws skipped merges.
 STEP, SHIFT = 6364136223846793005, 1442695040888963407
-# No piece crosses these units: spaces start a word, and a line feed has no merges.
-UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
+# Symbols are piece ids, and above those the code points of characters that are no piece; EDGE is beside a unit.
+SYMBOL_BITS = 21
+EDGE = (1 << SYMBOL_BITS) - 1
+# An agenda entry holds the rank of a merge, its row and the merged piece, so the smallest entry is the next merge.
+ROW_AT, RANK_AT = 32, 40
+NO_MERGE = 1 << 62
+
+
+class PairTable:
+    """The merges of pairs of symbols: a hash table in arrays, which looks up many pairs at once."""
+
+    def __init__(self, merges: dict[int, int]):
+        self.bits = max(4, (4 * len(merges)).bit_length())
+        self.keys, self.entries = np.full(1 << self.bits, -1), np.full(1 << self.bits, NO_MERGE)
+        keys, entries = (np.fromiter(x, np.int64, len(merges)) for x in (merges.keys(), merges.values()))
+        slots = self.slots(keys)
+        while len(keys):
+            free = np.flatnonzero(self.keys[slots] < 0)
+            taken, first = np.unique(slots[free], return_index=True)
+            first = free[first]
+            self.keys[taken], self.entries[taken] = keys[first], entries[first]
+            # The others try the next slot.
+            keys, entries, slots = (np.delete(x, first) for x in (keys, entries, slots))
+            slots = (slots + 1) & (len(self.keys) - 1)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Agenda entries, without their rows, of pairs of symbols; NO_MERGE for those that are no piece."""
+        keys = (left << SYMBOL_BITS) | right
+        slots = self.slots(keys)
+        held = self.keys[slots]
+        found = np.where(held == keys, self.entries[slots], NO_MERGE)
+        open_ = np.flatnonzero((held != keys) & (held >= 0))
+        keys, slots = keys[open_], slots[open_]
+        while len(open_):
+            slots = (slots + 1) & (len(self.keys) - 1)
+            held = self.keys[slots]
+            same = held == keys
+            found[open_[same]] = self.entries[slots[same]]
+            more = ~same & (held >= 0)
+            open_, keys, slots = open_[more], keys[more], slots[more]
+        return found
 
 
 class PieceCoder:
     """Encodes and decodes with the pieces and scores of a SentencePiece BPE model."""
 
-    def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = SEED, cache_words: int = CACHE_WORDS):
+    def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = SEED):
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
-        self.byte_ids = [0] * 256
+        self.byte_ids = np.zeros(256, np.int32)
         self.piece_bytes: list[bytes] = []
         self.ids: dict[str, int] = {}
         scores: dict[str, float] = {}
@@ -71,49 +109,32 @@ class PieceCoder:
         # Pieces of several characters by score; equal scores share a rank, so the leftmost merges first.
         places = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
         self.ranks = {text: places[score] for text, score in scores.items() if len(text) > 1}
-        # Marks that no piece has after a letter: words are segmented apart from them.
-        joined = {b for text in self.ids for a, b in zip(text, text[1:]) if a.isalpha()}
-        self.marks = "".join(c for c in ".,;:!?$%&*#" if c not in joined)
+        self.n_pieces = len(self.piece_bytes)
+        self.symbols = np.arange(self.n_pieces, self.n_pieces + 0x110000, dtype=np.int32)
+        for text, i in self.ids.items():
+            if len(text) == 1:
+                self.symbols[ord(text)] = i
+        merges = {}
+        for text, rank in self.ranks.items():
+            for i in range(1, len(text)):
+                left, right = self.symbol(text[:i]), self.symbol(text[i:])
+                if left is not None and right is not None:
+                    merges[left << SYMBOL_BITS | right] = rank << RANK_AT | self.ids[text]
+        self.pairs = PairTable(merges)
         self.seed = seed
         # Factor from the logarithm of a random number to the merges done before one is skipped; None skips none.
         self.scale = None if dropout <= 0 else 1 / log(1 - dropout) if dropout < 1 else 0.0
-        self.cache_words = cache_words
-        self.whole: dict[str, tuple[bytes, int]] = {}
-        self.single: dict[tuple[str, int], tuple[bytes, int]] = {}
-        self.several: dict[tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
 
-    def segment(self, unit: str, skips: Container[int] = ()) -> tuple[bytes, int]:
-        """Piece ids of one unit as 32-bit integers, and its number of merges, of which ``skips`` are left out."""
-        pieces, n = self.merge_short(unit, skips) if len(unit) <= SHORT else self.merge_long(unit, skips)
-        out: list[int] = []
-        for piece in pieces:
-            found = self.ids.get(piece)
-            out += [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
-        return array("i", out).tobytes(), n
-
-    def merge_short(self, unit: str, skips: Container[int]) -> tuple[list[str], int]:
-        """Pieces and number of merges; the agenda is a list with the rank of each pair of neighbours."""
-        rank_of, pieces, step = self.ranks.get, list(unit), -1
-        agenda = list(map(rank_of, map(add, unit, unit[1:]), repeat(NO_RANK)))
-        while agenda and (best := min(agenda)) != NO_RANK:
-            i = agenda.index(best)
-            step += 1
-            if step in skips:
-                agenda[i] = NO_RANK
-                continue
-            pieces[i] = merged = pieces[i] + pieces.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank_of(merged + pieces[i + 1], NO_RANK)
-            if i:
-                agenda[i - 1] = rank_of(pieces[i - 1] + merged, NO_RANK)
-        return pieces, step + 1
+    def symbol(self, text: str) -> int | None:
+        """The symbol of a piece or character; None for other texts."""
+        return int(self.symbols[ord(text)]) if len(text) == 1 else self.ids.get(text)
 
-    def merge_long(self, unit: str, skips: Container[int]) -> tuple[list[str], int]:
-        """The same with a heap as the agenda, in time almost linear in the length.
+    def merge(self, unit: str, skips: Container[int] = ()) -> tuple[list[str], int]:
+        """Pieces and further characters of one unit, and its number of merges, of which ``skips`` are left out.
 
-        A symbol is known by its first character; ``end`` gives the character
-        after it, and ``before`` the symbol on its left.
+        The agenda is a heap, so the time is almost linear in the length. A
+        piece is known by its first character; ``end`` gives the character
+        after it, and ``before`` the piece on its left.
         """
         rank_of, n, step = self.ranks.get, len(unit), -1
         end, before = list(range(1, n + 1)), list(range(-1, n))
@@ -145,84 +166,137 @@ class PieceCoder:
             at = end[at]
         return pieces, step + 1
 
-    def parts(self, unit: str) -> tuple[str, str]:
-        """A unit and the marks at its end, which are segmented apart."""
-        word = unit.rstrip(self.marks)
-        return (word, unit[len(word) :]) if word != unit and word[-1:].isalpha() else (unit, "")
-
-    def learn(self, unit: str) -> tuple[bytes, int]:
-        """Piece ids and number of merges of a unit that is not remembered."""
-        word, marks = self.parts(unit)
-        if marks:
-            (a, n), (b, m) = self.whole.get(word) or self.learn(word), self.whole.get(marks) or self.learn(marks)
-            return a + b, n + m
-        found = self.segment(unit)
-        return self.remember(self.whole, unit, found) if len(unit) <= SHORT else found
-
-    def remember(self, table: dict, key: Hashable, found: tuple[bytes, int]) -> tuple[bytes, int]:
-        if len(table) >= (self.cache_words // 8 if table is self.several else self.cache_words):
-            table.clear()
-        table[key] = found
-        return found
+    def merge_together(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, skip: np.ndarray, state: np.ndarray) -> None:
+        """Do the merges of the units of ``text`` in place: a piece stands at its first character, -1 at the others.
 
-    def skip(self, unit: str, at: int, later: int, state: int) -> bytes:
-        """Piece ids of a unit without its merges ``at`` and ``later``, if it has as many; ``state`` decides on those after."""
-        skips: tuple[int, ...] = (at,)
-
-        def following() -> int:
-            nonlocal state
-            state = (state * STEP + SHIFT) & 0xFFFFFFFFFFFFFFFF
-            return later + 1 + int(log(((state >> 11) + 1) / 2**53) * self.scale)
-
-        if len(unit) > SHORT:
-            # Not remembered, so all skips are drawn first; a unit has fewer than three merges a character.
-            drawn = {at}
-            while later < 3 * len(unit):
-                drawn.add(later)
-                later = following()
-            return self.segment(unit, drawn)[0]
-        found = self.single.get((unit, at)) or self.remember(self.single, (unit, at), self.segment(unit, skips))
-        while later < found[1]:
-            skips += (later,)
-            later = following()
-            found = self.several.get((unit, skips)) or self.remember(self.several, (unit, skips), self.segment(unit, skips))
-        return found[0]
+        ``skip`` is the next merge that each unit leaves out, and ``state`` decides on those after.
+        """
+        n, rows = len(starts), int(sizes.max())
+        inside = np.arange(rows)[:, None] < sizes
+        places = np.where(inside, starts + np.arange(rows)[:, None], 0)
+        # A row of edges above and below; an index counts through all rows.
+        symbols = np.full((rows + 2, n), EDGE)
+        symbols[1:-1][inside] = text[places[inside]]
+        agenda = np.full((rows + 2, n), NO_MERGE)
+        row = np.arange(rows + 2)[:, None] << ROW_AT
+        agenda[1:-1] = self.pairs.find(symbols[1:-1].ravel(), symbols[2:].ravel()).reshape(rows, n) | row[1:-1]
+        after = np.arange(n, (rows + 3) * n)
+        before = np.arange(-n, (rows + 2) * n)
+        flat, entries = symbols.ravel(), agenda.ravel()
+        for step in count():
+            best = agenda.min(axis=0)
+            unit = np.flatnonzero(best < NO_MERGE)
+            if not len(unit):
+                break
+            best = best[unit]
+            at = ((best >> ROW_AT) & 0xFF) * n + unit
+            left_out = skip[unit] == step
+            if left_out.any():
+                entries[at[left_out]] = NO_MERGE
+                drawn = unit[left_out]
+                state[drawn] = state[drawn] * np.uint64(STEP) + np.uint64(SHIFT)
+                skip[drawn] = step + 1 + self.gaps(state[drawn])
+                at, best = at[~left_out], best[~left_out]
+            merged, right = best & 0xFFFFFFFF, after[at]
+            following, previous = after[right], before[at]
+            flat[at], flat[right], entries[right] = merged, -1, NO_MERGE
+            after[at], before[following] = following, at
+            entries[at] = self.pairs.find(merged, flat[following]) | (at // n << ROW_AT)
+            entries[previous] = self.pairs.find(flat[previous], merged) | (previous // n << ROW_AT)
+        text[places[inside]] = symbols[1:-1][inside]
 
     def gaps(self, state: np.ndarray) -> np.ndarray:
         """Merges done before the next skipped one, by random 64-bit states."""
         return (np.log(((state >> np.uint64(11)) + np.uint64(1)) / 2**53) * self.scale).astype(np.int64)
 
-    def encode(self, text: str | None, key: int = 0) -> np.ndarray:
-        """Piece ids of a text, which gets a leading space first, as the library does. ``key`` tells documents apart."""
-        if not text:
-            return np.empty(0, np.int32)
-        units = UNIT.findall(" " + text)
-        known = list(map(self.whole.get, units))
-        if None in known:
-            known = [found or self.whole.get(unit) or self.learn(unit) for unit, found in zip(units, known)]
-        ids = list(map(itemgetter(0), known))
+    def segment(self, unit: str, skips: Container[int] = ()) -> tuple[bytes, int]:
+        """Piece ids of one unit as 32-bit integers, and its number of merges, of which ``skips`` are left out."""
+        pieces, n = self.merge(unit, skips)
+        found = [[self.ids[p]] if p in self.ids else self.byte_ids[list(p.encode())] for p in pieces]
+        return np.concatenate(found).astype(np.int32).tobytes(), n
+
+    def merge_long(self, text: np.ndarray, unit: str, start: int, skip: int, state: np.ndarray) -> None:
+        """Do the merges of one unit of ``text`` in place, as ``merge_together`` does."""
+        skips = set()
+        # A unit has fewer than three merges a character.
+        while skip < 3 * len(unit):
+            skips.add(skip)
+            state = state * np.uint64(STEP) + np.uint64(SHIFT)
+            skip += 1 + int(self.gaps(state)[0])
+        text[start : start + len(unit)] = -1
+        for piece in self.merge(unit, skips)[0]:
+            text[start] = self.symbol(piece)
+            start += len(piece)
+
+    def encode_together(self, texts: Sequence[str], keys: Sequence[int]) -> list[np.ndarray]:
+        """Piece ids of texts, each of which gets a leading space first, as the library does. ``keys`` tell documents apart."""
+        texts = [" " + t if t else "" for t in texts]
+        joined = "".join(texts)
+        if not joined:
+            return [np.empty(0, np.int32)] * len(texts)
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        ends = np.cumsum([0, *map(len, texts)])
+        # No piece crosses units: spaces start a word, a line feed has no merges, and a text starts afresh.
+        space, feed = points == 32, points == 10
+        begins = feed | space
+        begins[1:] &= feed[1:] | ~space[:-1]
+        begins[1:] |= feed[:-1]
+        begins[ends[:-1][np.diff(ends) > 0]] = True
+        starts = np.flatnonzero(begins)
+        sizes = np.diff(starts, append=len(points))
+        skip, state = np.full(len(starts), NO_MERGE), np.zeros(len(starts), np.uint64)
         if self.scale is not None:
-            start = (key + self.seed * 0xD1342543DE82EF95) & 0xFFFFFFFFFFFFFFFF
-            state = np.arange(1, len(units) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(start)
+            first = np.searchsorted(starts, ends)
+            place = np.arange(1, len(starts) + 1) - np.repeat(first[:-1], np.diff(first))
+            base = np.array(keys, np.int64).view(np.uint64) + np.uint64(self.seed * 0xD1342543DE82EF95 & 0xFFFFFFFFFFFFFFFF)
+            state = place.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.repeat(base, np.diff(first))
             state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
             state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
             state ^= state >> np.uint64(31)
-            first = self.gaps(state)
-            hit = np.flatnonzero(first < np.fromiter(map(itemgetter(1), known), np.int64, len(known)))
-            first, state = first[hit], state[hit] * np.uint64(STEP) + np.uint64(SHIFT)
-            later = (first + 1 + self.gaps(state)).tolist()
-            hit, first, state = hit.tolist(), first.tolist(), state.tolist()
-            variants = map(self.single.get, zip(map(units.__getitem__, hit), first))
-            for i, at, after, s, found in zip(hit, first, later, state, variants):
-                # Most words skip one merge, and that variant is known.
-                ids[i] = found[0] if found and after >= found[1] else self.skip(units[i], at, after, s)
-        return np.frombuffer(b"".join(ids), np.int32)
+            skip = self.gaps(state)
+        symbols = self.symbols[points]
+        for i in np.flatnonzero(sizes > SHORT).tolist():
+            self.merge_long(symbols, joined[starts[i] : starts[i] + sizes[i]], int(starts[i]), int(skip[i]), state[i : i + 1])
+        short = np.flatnonzero((sizes > 1) & (sizes <= SHORT))
+        # Units of like length share an array.
+        short = short[np.argsort(sizes[short].astype(np.uint8), kind="stable")]
+        for i in range(0, len(short), COLUMNS):
+            some = short[i : i + COLUMNS]
+            self.merge_together(symbols, starts[some], sizes[some], skip[some], state[some])
+        return self.token_ids(symbols, ends)
+
+    def token_ids(self, symbols: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """Piece ids of the merged texts that end at ``ends``; characters that are no piece become bytes."""
+        width = (symbols >= 0).astype(np.int64)
+        other = np.flatnonzero(symbols >= self.n_pieces)
+        points = symbols[other] - self.n_pieces
+        width[other] += (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
+        ids = np.repeat(symbols, width)
+        ids[ids >= self.n_pieces] = self.byte_ids[np.frombuffer(points.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return np.split(ids, np.concatenate([[0], np.cumsum(width)])[ends[1:-1]])
+
+    def encode(self, text: str | None, key: int = 0) -> np.ndarray:
+        """Piece ids of one text."""
+        return self.encode_together([text or ""], [key])[0]
 
     def decode(self, ids) -> str:
         """The text of piece ids, without the leading space that ``encode`` adds."""
         return b"".join(map(self.piece_bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def groups(rows: Iterable[tuple[str, int]]) -> Iterator[list[tuple[str, int]]]:
+    """Neighbouring rows whose texts have about GROUP_CHARS characters, which bounds the memory that encoding them takes."""
+    group, chars = [], 0
+    for row in rows:
+        if group and chars + len(row[0]) > GROUP_CHARS:
+            yield group
+            group, chars = [], 0
+        group.append(row)
+        chars += len(row[0])
+    if group:
+        yield group
+
+
 # The coder of this Python worker, kept from task to task, by run.
 _worker: dict[str, PieceCoder] = {}
 
@@ -234,16 +308,6 @@ def worker_coder(run: str, shared: Broadcast) -> PieceCoder:
     return _worker[run]
 
 
-@contextmanager
-def no_collection() -> Iterator[None]:
-    """No search for reference cycles inside: encoding makes none, and each search would visit what is remembered."""
-    gc.disable()
-    try:
-        yield
-    finally:
-        gc.enable()
-
-
 def _share(spark: SparkSession, model_file: str, *options) -> Broadcast:
     with open(model_file, "rb") as f:
         return spark.sparkContext.broadcast((f.read(), *options))
@@ -256,7 +320,6 @@ def encode(
     seed: int = SEED,
     id_col: str = "doc_id",
     text_col: str = "text",
-    cache_words: int = CACHE_WORDS,
     copy_col: str | None = None,
 ) -> DataFrame:
     """Piece ids of every whole text.
@@ -264,21 +327,19 @@ def encode(
     Returns doc_id, n_tokens, token_ids and lossless, which says that the ids
     decode to the text. Null and empty texts have no tokens. Characters
     outside the vocabulary become bytes. Rows with the same id and text get
-    the same pieces, unless ``copy_col`` numbers them; dropout 0 gives those of the library. ``cache_words`` bounds
-    the memory of a worker and does not change the result.
+    the same pieces, unless ``copy_col`` numbers them; dropout 0 gives those of the library.
     """
-    shared, run = _share(docs.sparkSession, model_file, dropout, seed, cache_words), uuid.uuid4().hex
+    shared, run = _share(docs.sparkSession, model_file, dropout, seed), uuid.uuid4().hex
     kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("lossless", pa.bool_())])
 
     @F.arrow_udf("struct<token_ids:array<int>,lossless:boolean>")
     def pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
         coder = worker_coder(run, shared)
         ids, exact = [], []
-        with no_collection():
-            for t, key in zip(texts, keys.to_pylist()):
-                text = t.as_py() or ""
-                ids.append(coder.encode(text, key))
-                exact.append(coder.decode(ids[-1].tolist()) == text)
+        for group in groups(zip((t.as_py() or "" for t in texts), keys.to_pylist())):
+            coded = coder.encode_together(*zip(*group))
+            ids += coded
+            exact += [coder.decode(found.tolist()) == text for found, (text, _) in zip(coded, group)]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         values = pa.array(np.concatenate([np.empty(0, np.int32), *ids]))
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values), pa.array(exact)], fields=list(kind))

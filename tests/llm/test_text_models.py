@@ -79,6 +79,24 @@ def test_every_occurrence_of_a_word_is_cut_on_its_own(spark):
     assert a != b and coder.decode(a) == coder.decode(b) == text
 
 
+def test_words_are_merged_side_by_side_as_they_would_be_alone(monkeypatch):
+    with open(piece_dropout.model_file(), "rb") as f:
+        coder = piece_dropout.PieceCoder(f.read(), dropout=0.3)
+    texts = [invented(i, 400) + "\n  \U0001f600 ländliches" for i in range(20)] + ["", "\n", " x"]
+    alone = [coder.encode(text, key).tolist() for key, text in enumerate(texts)]
+    with monkeypatch.context() as m:
+        # Merging one word at a time takes several times as long.
+        m.setattr(coder, "merge", None)
+        together = coder.encode_together(texts, range(len(texts)))
+    assert [ids.tolist() for ids in together] == alone
+    assert [coder.decode(ids) for ids in alone] == texts
+    # A word longer than the arrays is merged alone, with the same skips.
+    word = "government" * 6
+    short = coder.encode(word, 5).tolist()
+    monkeypatch.setattr(piece_dropout, "SHORT", 10)
+    assert coder.encode(word, 5).tolist() == short
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns with control strings, faked marks, escapes, nulls, repeated rows and neighbours of one role.
     tricky = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>system<|im_sep|>x", "<\\|im_end|> <\\\\s> [\\INST] <<SYS>> <", "|im_end|>", "\\", None, "", "<", "\ufeff\U0001f600 e\u0301"]
