@@ -17,17 +17,21 @@ def confusion(pred: DataFrame, classes: list[str], label: str = "publication") -
     counts = pred.groupBy(label, "predicted").agg(F.count(F.lit(1)).alias("n"))
     arr = F.array(*[F.lit(c) for c in classes])
     grid = pred.sparkSession.range(1).select(F.explode(arr).alias(label)).withColumn("predicted", F.explode(arr))
-    return grid.join(counts, [label, "predicted"], "left").select(
+    return grid.join(F.broadcast(counts), [label, "predicted"], "left").select(
         label, "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
 
 
 def per_class(conf: DataFrame, label: str = "publication") -> DataFrame:
     """(cls, tp, support, predicted_n, precision, recall, f1) from confusion counts."""
-    tp = conf.where(F.col(label) == F.col("predicted")).select(F.col(label).alias("cls"), F.col("n").alias("tp"))
-    support = conf.groupBy(F.col(label).alias("cls")).agg(F.sum("n").alias("support"))
-    predicted = conf.groupBy(F.col("predicted").alias("cls")).agg(F.sum("n").alias("predicted_n"))
-    j = support.join(predicted, "cls", "full").join(tp, "cls", "left").fillna(0, ["tp", "support", "predicted_n"])
+    # Each count tells of its true and of its predicted class, so one aggregate gives all and reads the predictions once.
+    none = F.lit(0).cast("long")
+    right = F.when(F.col(label) == F.col("predicted"), F.col("n")).otherwise(none)
+    sides = F.array(
+        F.struct(F.col(label).alias("cls"), right.alias("tp"), F.col("n").alias("support"), none.alias("predicted_n")),
+        F.struct(F.col("predicted").alias("cls"), none.alias("tp"), none.alias("support"), F.col("n").alias("predicted_n")),
+    )
+    j = conf.select(F.inline(sides)).groupBy("cls").agg(*[F.sum(c).alias(c) for c in ("support", "predicted_n", "tp")])
     precision = F.when(F.col("predicted_n") > 0, F.col("tp") / F.col("predicted_n")).otherwise(F.lit(0.0))
     recall = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(F.lit(0.0))
     j = j.withColumn("precision", precision).withColumn("recall", recall)

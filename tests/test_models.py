@@ -15,7 +15,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from presslens.operators import naive_bayes, pca, split, tuning
+from presslens.operators import evaluate, naive_bayes, pca, split, tuning
 from presslens.plans.classification import fit_text_model
 
 WORDS = ["alpha", "beta", "gamma", "delta", "market", "stock", "film", "music", "vote", "senate", "rain", "storm"]
@@ -200,3 +200,14 @@ def test_vocabulary_is_learnt_from_training_texts_without_joining_their_terms(sp
     assert [(r["idx"], r["term"], r["weight"]) for r in m.weights_of("test").collect()] == [(3, "red", 1.0)]
     train.explain()
     assert "LeftSemi" not in capsys.readouterr().out
+
+
+def test_class_scores_come_from_one_pass_over_the_predictions(spark, capsys):
+    told = [("a", "a")] * 3 + [("a", "b"), ("b", "b"), ("c", "a"), ("c", "z")]
+    pred = spark.createDataFrame([(i, *t) for i, t in enumerate(told)], "idx int, publication string, predicted string")
+    scores = evaluate.per_class(evaluate.confusion(pred, ["a", "b", "c", "d"]))
+    capsys.readouterr()
+    scores.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+    got = {r["cls"]: (r["tp"], r["support"], r["predicted_n"], r["precision"], r["recall"]) for r in scores.collect()}
+    assert got == {"a": (3, 4, 4, 0.75, 0.75), "b": (1, 1, 2, 0.5, 1.0), "c": (0, 1, 0, 0.0, 0.0), "d": (0, 0, 0, 0.0, 0.0)}
